@@ -50,35 +50,39 @@ def model_tokens(clean_text) -> Column:
 def word_ngrams(tokens) -> Column:
     """Unigrams followed by bigrams (two consecutive tokens joined by one space)."""
     toks = _col(tokens)
-    bigrams = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(toks) - 1, F.lit(1))),
-        lambda i: F.concat_ws(" ", F.element_at(toks, i), F.element_at(toks, i + 1)),
-    )
-    bigrams = F.when(F.size(toks) >= 2, bigrams).otherwise(F.array().cast("array<string>"))
+    m = F.greatest(F.size(toks) - 1, F.lit(0))
+    bigrams = F.zip_with(F.slice(toks, 1, m), F.slice(toks, 2, m), lambda a, b: F.concat_ws(" ", a, b))
     return F.concat(toks, bigrams)
 
 
-def term_counts(terms) -> Column:
-    """Array of ``struct(term, tf)`` for the distinct terms of an array, in one row.
+def run_lengths(sorted_terms) -> Column:
+    """``struct(term, tf)`` for each distinct value of a *sorted* array, in order.
 
-    Sorts the array, then finds run starts; the count is the distance to the next run
-    start. Linear after the sort, so long documents stay cheap and no shuffle is needed.
+    Marks where a new value starts (comparison with the previous element via
+    ``zip_with``), keeps the starts with their positions, and takes the distance to the
+    next start as the count. Every lambda sees only its own arguments, so the cost is
+    linear in the array length.
     """
-    s = F.array_sort(_col(terms))
+    s = _col(sorted_terms)
     n = F.size(s)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i == 1) | (F.element_at(s, i) != F.element_at(s, F.greatest(i - 1, F.lit(1)))),
-    )
-    starts = F.when(n > 0, starts).otherwise(F.array().cast("array<int>"))
-    bounds = F.concat(starts, F.array(n + 1))
-    return F.transform(
-        starts,
-        lambda st, k: F.struct(
-            F.element_at(s, st).alias("term"),
-            (F.element_at(bounds, k + 2) - st).cast("int").alias("tf"),
-        ),
-    )
+    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
+    flags = F.zip_with(s, prev, lambda a, b: F.struct(a.alias("term"), (b.isNull() | (a != b)).alias("st")))
+    runs = F.filter(F.transform(flags, lambda x, i: F.struct(x["term"].alias("term"), i.alias("pos"),
+                                                             x["st"].alias("st"))),
+                    lambda x: x["st"])
+    k = F.size(runs)
+    nxt = F.concat(F.slice(F.transform(runs, lambda x: x["pos"]), 2, F.greatest(k - 1, F.lit(0))), F.array(n))
+    return F.zip_with(runs, nxt, lambda r, e: F.struct(r["term"].alias("term"), (e - r["pos"]).alias("tf")))
+
+
+def with_term_counts(df, text_col: str, out_col: str = "terms"):
+    """Add ``out_col``: (term, tf) pairs of the 1-2-word terms of raw text ``text_col``.
+
+    Built in separate projections so each intermediate array is computed once per row.
+    """
+    df = df.withColumn("_tok", model_tokens(clean_for_model(F.col(text_col))))
+    df = df.withColumn("_sorted", F.array_sort(word_ngrams(F.col("_tok"))))
+    return df.withColumn(out_col, run_lengths(F.col("_sorted"))).drop("_tok", "_sorted")
 
 
 def char_count(text) -> Column:
