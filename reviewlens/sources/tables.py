@@ -43,9 +43,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a file stream: new parquet files in its folder become new rows."""
+    """Read table ``name`` as a file stream: new parquet files in its folder become new rows.
+
+    A table stored as a single file is streamed through a one-file pattern over its folder.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if _is_file(spark, path):
+        reader = reader.option("basePath", base_dir.rstrip("/"))
+        path = path[:-1] + "[" + path[-1] + "]"
+    return reader.parquet(path)
