@@ -168,3 +168,48 @@ def predict_all_vote(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = (validated_requests(read_table(spark, base_dir, "score_requests"))
              .where((F.col("status") == 200) & (F.col("endpoint") == "predict_all")))
     return vote(score_valid_requests(valid, weights, settings))
+
+
+# ---------------------------------------------------------------- model bundles
+
+def _multiset_diff(a: DataFrame, b: DataFrame, cols: list[str]) -> DataFrame:
+    """Per kind, how many distinct rows occur a different number of times in ``a`` and ``b``."""
+    def counted(df, name):
+        h = F.sha2(F.to_json(F.struct(*cols)), 256)
+        return df.groupBy("kind", h.alias("h")).agg(F.count(F.lit(1)).alias(name))
+    j = counted(a, "na").join(counted(b, "nb"), ["kind", "h"], "full")
+    return (j.where(~F.coalesce(F.col("na"), F.lit(0)).eqNullSafe(F.coalesce(F.col("nb"), F.lit(0))))
+            .groupBy("kind").agg(F.count(F.lit(1)).alias("diff")))
+
+
+def model_artifact_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save every bundle as a folder of tables, load it back and compare with the source rows.
+
+    One row per bundle and weight kind: rows saved, rows loaded, and whether the loaded
+    rows equal the source rows exactly.
+    """
+    from reviewlens.operators.artifacts import load_bundle, save_bundle
+    from reviewlens.session import job_dir
+
+    out_dir = out_dir or job_dir(spark, "model_bundles")
+    weights, settings = _model(spark, base_dir)
+    weights = S.clean_weights(weights)
+    bundles = [r["bundle"] for r in settings.select("bundle").distinct().collect()]
+    cols = ["bundle", "component", "kind", "feature", "weight", "idf", "mean", "std"]
+    results = []
+    for b in sorted(bundles):
+        path = f"{out_dir}/{b}"
+        save_bundle(weights, settings, b, path)
+        loaded, _ = load_bundle(spark, path)
+        src = weights.where(F.col("bundle") == b).select(*cols)
+        dst = loaded.select(*cols)
+        per_kind = (src.groupBy("kind").agg(F.count(F.lit(1)).alias("rows_saved"))
+                    .join(dst.groupBy("kind").agg(F.count(F.lit(1)).alias("rows_loaded")), "kind", "full"))
+        diff = _multiset_diff(src, dst, cols)
+        results.append(per_kind.join(diff, "kind", "left").select(
+            F.lit(b).alias("bundle"), "kind", "rows_saved", "rows_loaded",
+            F.coalesce(F.col("diff"), F.lit(0)).eqNullSafe(0).alias("identical")))
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out
