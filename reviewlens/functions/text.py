@@ -55,34 +55,39 @@ def word_ngrams(tokens) -> Column:
     return F.concat(toks, bigrams)
 
 
-def run_lengths(sorted_terms) -> Column:
-    """``struct(term, tf)`` for each distinct value of a *sorted* array, in order.
+def run_starts(sorted_terms) -> Column:
+    """``struct(term, pos)`` at each position of a *sorted* array where a new value starts.
 
-    Marks where a new value starts (comparison with the previous element via
-    ``zip_with``), keeps the starts with their positions, and takes the distance to the
-    next start as the count. Every lambda sees only its own arguments, so the cost is
-    linear in the array length.
+    Compares each element with the previous one via ``zip_with``; every lambda sees only
+    its own arguments, so the cost is linear in the array length.
     """
     s = _col(sorted_terms)
     n = F.size(s)
     prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
     flags = F.zip_with(s, prev, lambda a, b: F.struct(a.alias("term"), (b.isNull() | (a != b)).alias("st")))
-    runs = F.filter(F.transform(flags, lambda x, i: F.struct(x["term"].alias("term"), i.alias("pos"),
-                                                             x["st"].alias("st"))),
-                    lambda x: x["st"])
-    k = F.size(runs)
-    nxt = F.concat(F.slice(F.transform(runs, lambda x: x["pos"]), 2, F.greatest(k - 1, F.lit(0))), F.array(n))
-    return F.zip_with(runs, nxt, lambda r, e: F.struct(r["term"].alias("term"), (e - r["pos"]).alias("tf")))
+    marked = F.transform(flags, lambda x, i: F.struct(x["term"].alias("term"), i.alias("pos"), x["st"].alias("st")))
+    return F.transform(F.filter(marked, lambda x: x["st"]),
+                       lambda x: F.struct(x["term"].alias("term"), x["pos"].alias("pos")))
+
+
+def run_lengths(starts, n) -> Column:
+    """``struct(term, tf)`` from run starts and the array length: distance to the next start."""
+    st = _col(starts)
+    k = F.size(st)
+    nxt = F.concat(F.slice(F.transform(st, lambda x: x["pos"]), 2, F.greatest(k - 1, F.lit(0))), F.array(_col(n)))
+    return F.zip_with(st, nxt, lambda r, e: F.struct(r["term"].alias("term"), (e - r["pos"]).alias("tf")))
 
 
 def with_term_counts(df, text_col: str, out_col: str = "terms"):
     """Add ``out_col``: (term, tf) pairs of the 1-2-word terms of raw text ``text_col``.
 
-    Built in separate projections so each intermediate array is computed once per row.
+    Built in separate projections so each intermediate array is computed once per row;
+    ``sort_array`` uses the native ordering (no interpreted comparator).
     """
     df = df.withColumn("_tok", model_tokens(clean_for_model(F.col(text_col))))
-    df = df.withColumn("_sorted", F.array_sort(word_ngrams(F.col("_tok"))))
-    return df.withColumn(out_col, run_lengths(F.col("_sorted"))).drop("_tok", "_sorted")
+    df = df.withColumn("_sorted", F.sort_array(word_ngrams(F.col("_tok"))))
+    df = df.withColumns({"_starts": run_starts(F.col("_sorted")), "_n": F.size("_sorted")})
+    return df.withColumn(out_col, run_lengths(F.col("_starts"), F.col("_n"))).drop("_tok", "_sorted", "_starts", "_n")
 
 
 def char_count(text) -> Column:

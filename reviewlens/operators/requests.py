@@ -83,8 +83,10 @@ def validate_requests(requests: DataFrame, body_col: str = "body", endpoint_col:
     v1/v2/v3 (optionally ``phase1-`` prefixed) (400). Valid rows get 200 and inputs
     (absent -> 0); other rows get null inputs. ``predict_all`` rows get a null bundle.
     """
-    v = F.try_parse_json(F.col(body_col))
-    df = requests.withColumn("_v", v)
+    # The parsed body comes out of a generator (a one-element explode): predicates on the
+    # results are then pushed no lower than the generator, so the body is parsed once per
+    # row instead of once per reference inside pushed-down filter expressions.
+    df = requests.select("*", F.explode(F.array(F.try_parse_json(F.col(body_col)))).alias("_v"))
     v = F.col("_v")
     text_v = _field(v, "text")
     text_s = F.try_variant_get(text_v, "$", "string")

@@ -35,8 +35,11 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def distinct_lines(upload_rows: DataFrame) -> DataFrame:
-    """Upload lines with repeated deliveries of the same (upload_id, line_no) removed."""
-    return upload_rows.dropDuplicates(["upload_id", "line_no"])
+    """Upload lines with repeated deliveries of the same (upload_id, line_no) removed.
+
+    Repeated lines are identical copies, so a hash-based ``distinct`` suffices.
+    """
+    return upload_rows.distinct()
 
 
 def line_inputs(lines: DataFrame) -> DataFrame:

@@ -115,8 +115,12 @@ def write_download_files(lines: DataFrame, out_dir: str) -> str:
 # ---------------------------------------------------------------- requests
 
 def validated_requests(requests: DataFrame) -> DataFrame:
-    """One row per distinct request_id (repeated deliveries are identical copies), validated."""
-    distinct = requests.dropDuplicates(["request_id"])
+    """One row per distinct request_id, validated.
+
+    Repeated deliveries of a request are identical in every column, so a hash-based
+    ``distinct`` (map-side combined) removes them.
+    """
+    distinct = requests.distinct()
     return validate_requests(distinct)
 
 
