@@ -95,12 +95,14 @@ def sigmoid(z: Column) -> Column:
 
 
 def score(docs: DataFrame, keys: Sequence[str], weights: DataFrame, settings: DataFrame,
-          profile: str = "serving") -> DataFrame:
+          profile: str = "serving", with_parts: bool = False) -> DataFrame:
     """Fake probability of every (keys, bundle) row of ``docs``.
 
     ``docs`` columns: keys..., bundle, text, rating, helpful_vote, verified_purchase
     (numbers already parsed, absent = 0). Returns docs plus ``p`` (probability),
-    ``label`` ('fake' when p >= the bundle threshold), ``threshold`` and ``model_version``.
+    ``label`` ('fake' when p >= the bundle threshold), ``threshold`` and ``model_version``;
+    with ``with_parts`` also the text-model probability, the behaviour-model probability
+    and the blend weight (the last two null for bundles without a behaviour model).
     """
     weights = clean_weights(weights)
     vocab = broadcast_if_small(term_weights(weights), MAX_BROADCAST_VOCAB_ROWS)
@@ -126,14 +128,26 @@ def score(docs: DataFrame, keys: Sequence[str], weights: DataFrame, settings: Da
     beh_margin = _numeric_margin("b_", TX.BEHAVIOUR_FEATURES)
     p_text = sigmoid(text_margin)
     alpha = F.col("blend_weight_text")
-    p = F.when(F.col("b_intercept").isNotNull(), alpha * p_text + (F.lit(1.0) - alpha) * sigmoid(beh_margin)) \
-        .otherwise(p_text)
-    out = scored.withColumn("p", p)
+    blended = F.col("b_intercept").isNotNull()
+    out = scored.withColumns({
+        "p_text": p_text,
+        "p_meta": F.when(blended, sigmoid(beh_margin)),
+        "alpha": F.when(blended, alpha),
+    })
+    out = out.withColumn("p", F.when(blended, blend_probability(F.col("p_text"), F.col("p_meta"), F.col("alpha")))
+                         .otherwise(F.col("p_text")))
     out = out.withColumn("label", F.when(F.col("p") >= F.col("threshold"), F.lit("fake")).otherwise(F.lit("genuine")))
     keep = [c for c in docs.columns] + ["p", "label", "threshold", "model_version"]
+    if with_parts:
+        keep += ["p_text", "p_meta", "alpha"]
     return out.select(*keep)
 
 
+def blend_probability(p_text: Column, p_meta: Column, alpha: Column) -> Column:
+    """alpha * p_text + (1 - alpha) * p_meta."""
+    return alpha * p_text + (F.lit(1.0) - alpha) * p_meta
+
+
 def percent(p: Column) -> Column:
     """Probability as a percentage with two decimals."""
     return F.round(p * F.lit(100.0), 2)

@@ -217,3 +217,63 @@ def model_artifact_roundtrip(spark: SparkSession, base_dir: str, out_dir: str |
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+# ---------------------------------------------------------------- probabilities and reports
+
+def _all_bundle_docs(spark: SparkSession, base_dir: str, bundles: list[str]) -> DataFrame:
+    valid = validated_requests(read_table(spark, base_dir, "score_requests")).where(F.col("status") == 200)
+    return valid.select("request_id", F.explode(F.array(*[F.lit(b) for b in bundles])).alias("bundle"),
+                        "text", "rating", "helpful_vote", "verified_purchase")
+
+
+def linear_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fake probability of every valid request's text and inputs under the v1 and v2 bundles."""
+    weights, settings = _model(spark, base_dir)
+    scored = S.score(_all_bundle_docs(spark, base_dir, ["v1", "v2"]), ["request_id"], weights, settings)
+    return scored.select("request_id", "bundle", "p", "label", "threshold")
+
+
+def blend_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """v3 probabilities of every valid request: text model, behaviour model, weight and blend."""
+    weights, settings = _model(spark, base_dir)
+    scored = S.score(_all_bundle_docs(spark, base_dir, ["v3"]), ["request_id"], weights, settings, with_parts=True)
+    return scored.select("request_id", "p_text", "p_meta", "alpha", "p", "label", "threshold")
+
+
+def upload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted upload: total reviews, fake, genuine and manual-review counts (the last always 0)."""
+    results = score_upload_batch(spark, base_dir)
+    return results.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("total_reviews"),
+        F.count_if(F.col("label") == "fake").alias("fake_count"),
+        F.count_if(F.col("label") != "fake").alias("genuine_count"),
+        F.lit(0).cast("bigint").alias("manual_review_count"))
+
+
+def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-models requests whose bundles disagree: the manual review queue."""
+    return predict_all_vote(spark, base_dir).where(F.col("recommendation") == "manual_review")
+
+
+def display_fields(results: DataFrame) -> DataFrame:
+    """Result rows as a results table shows them: an 80-character preview (with an ellipsis
+    when cut), the verdict in capitals and the percentage clamped to 0..100 as an integer."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    preview = F.concat(F.substring(text, 1, 80), F.when(F.length(text) > 80, F.lit("\u2026")).otherwise(F.lit("")))
+    pct = F.greatest(F.lit(0), F.least(F.lit(100), F.round(F.col("fake_percent")).cast("int")))
+    return results.select("upload_id", "line_no", preview.alias("preview"), F.upper("label").alias("verdict"),
+                          pct.alias("percent"))
+
+
+def feature_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per style feature, the mean absolute difference between the training and the serving
+    feature definitions on the same uploaded lines (only the punctuation set differs)."""
+    from reviewlens.functions import text as TX
+    lines = distinct_lines(read_table(spark, base_dir, "upload_rows")).select(F.coalesce("text", F.lit("")).alias("text"))
+    train = TX.style_feature_columns(F.col("text"), "training")
+    serve = TX.style_feature_columns(F.col("text"), "serving")
+    diffs = lines.select(*[F.abs(train[f] - serve[f]).alias(f) for f in TX.STYLE_FEATURES])
+    row = diffs.agg(*[F.avg(f).alias(f) for f in TX.STYLE_FEATURES])
+    pairs = ", ".join(f"'{f}', `{f}`" for f in TX.STYLE_FEATURES)
+    return row.select(F.expr(f"stack({len(TX.STYLE_FEATURES)}, {pairs}) AS (feature, mean_abs_diff)"))
