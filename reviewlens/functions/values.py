@@ -39,11 +39,11 @@ def normalize_label(raw) -> Column:
     """
     r = _col(raw)
     as_int = F.when(r.rlike(INT_STRING), _strip(F.regexp_replace(r, "_", "")).try_cast("bigint"))
-    word = F.lower(F.trim(r))
+    word = F.lower(_strip(r))
     from_word = (F.when(word.isin(FAKE_WORDS), F.lit(1))
                  .when(word.isin(GENUINE_WORDS), F.lit(0)))
     return F.when(r.isNull(), F.lit(None).cast("int")).otherwise(
-        F.coalesce(as_int.cast("int"), from_word.cast("int")))
+        F.coalesce(as_int.try_cast("int"), from_word.cast("int")))
 
 
 def parse_float(raw) -> Column:
@@ -58,15 +58,21 @@ def parse_int(raw) -> Column:
     return F.when(r.rlike(INT_STRING), _strip(F.regexp_replace(r, "_", "")).try_cast("bigint"))
 
 
+def _decimal(raw) -> Column:
+    """The cell as a decimal number, null when unparseable; Spark alone would read "5d" and "5f" as 5."""
+    r = _col(raw)
+    return F.when(~r.cast("string").rlike(r"(?U)[0-9.][dDfF]\s*$"), r.try_cast("double"))
+
+
 def decimal_or_zero(raw) -> Column:
     """Serving-profile number: the cell as a decimal number, 0 when absent or unparseable."""
-    v = _col(raw).try_cast("double")
+    v = _decimal(raw)
     return F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)
 
 
 def truncated_int_or_zero(raw) -> Column:
     """Serving-profile flag: decimal number truncated toward zero, 0 when unparseable."""
-    v = _col(raw).try_cast("double")
+    v = _decimal(raw)
     ok = v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(9.2e18))
     return F.when(ok, v.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
@@ -79,5 +85,5 @@ def verified_from_words(raw) -> Column:
 
 def numeric_or_null(raw) -> Column:
     """Training-profile number: the cell as a decimal number, null when unparseable."""
-    v = _col(raw).try_cast("double")
+    v = _decimal(raw)
     return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)

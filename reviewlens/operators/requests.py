@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import WS_CLASS
-from reviewlens.functions.values import parse_float, parse_int
+from reviewlens.functions.values import INT_STRING, parse_float, parse_int
 
 MAX_TEXT_LENGTH = 10000
 VALID_VERSIONS = ["v1", "v2", "v3", "phase1-v1", "phase1-v2", "phase1-v3"]
@@ -46,12 +46,19 @@ def _as_double(x: Column) -> Column:
 
 
 def _as_int(x: Column) -> Column:
-    """A JSON number (truncated toward zero), boolean or integer string as int() reads it."""
+    """A JSON number (truncated toward zero), boolean or integer string as int() reads it.
+
+    A number beyond the range of BIGINT gives the nearest BIGINT.
+    """
     t = _type(x)
+    number, string = F.try_variant_get(x, "$", "double"), F.try_variant_get(x, "$", "string")
+    least, most = F.lit(-(1 << 63)), F.lit((1 << 63) - 1)
+    far = F.when(F.ltrim(string).startswith("-"), least).otherwise(most)
     return (F.when(t == "BIGINT", F.try_variant_get(x, "$", "bigint"))
-            .when(t.rlike(_NUMBER_TYPE), F.try_variant_get(x, "$", "double").try_cast("bigint"))
+            .when(t.rlike(_NUMBER_TYPE), F.when(number >= 2.0 ** 63, most).when(number < -(2.0 ** 63), least)
+                  .otherwise(number.try_cast("bigint")))
             .when(t == "BOOLEAN", F.try_variant_get(x, "$", "boolean").cast("bigint"))
-            .when(t == "STRING", parse_int(F.try_variant_get(x, "$", "string"))))
+            .when(t == "STRING", F.coalesce(parse_int(string), F.when(string.rlike(INT_STRING), far))))
 
 
 def _number_ok(x: Column, parsed: Column) -> Column:
@@ -86,7 +93,14 @@ def validate_requests(requests: DataFrame, body_col: str = "body", endpoint_col:
     # The parsed body comes out of a generator (a one-element explode): predicates on the
     # results are then pushed no lower than the generator, so the body is parsed once per
     # row instead of once per reference inside pushed-down filter expressions.
-    df = requests.select("*", F.explode(F.array(F.try_parse_json(F.col(body_col)))).alias("_v"))
+    # It is parsed as the only item of a list, because the parser ignores what follows a value.
+    # Of a repeated key the last value counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    item = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")))
+    closed = F.col(body_col).rlike(r"\}\s*$")
+    only = F.transform(F.array(item), lambda x: F.when(
+        closed & F.try_variant_get(x, "$[1]", "variant").isNull(), F.try_variant_get(x, "$[0]", "variant")))
+    df = requests.select("*", F.explode(only).alias("_v"))
     v = F.col("_v")
     text_v = _field(v, "text")
     text_s = F.try_variant_get(text_v, "$", "string")

@@ -86,7 +86,9 @@ def _numeric_margin(prefix: str, features: Sequence[str]) -> Column:
     total = F.col(f"{prefix}intercept")
     for f in features:
         scaled = (F.col(f) - F.col(f"{prefix}mean_{f}")) / F.coalesce(F.col(f"{prefix}std_{f}"), F.lit(1.0))
-        total = total + F.col(f"{prefix}coef_{f}") * scaled
+        coef = F.col(f"{prefix}coef_{f}")
+        # A feature that the component does not use adds nothing, even if its value is infinite.
+        total = total + F.when(coef == 0, F.lit(0.0)).otherwise(coef * scaled)
     return total
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import values as V
+from reviewlens.functions.text import WS_CLASS
 from reviewlens.operators.requests import ERR_VERSION, VALID_VERSIONS
 
 ERR_NO_FILE = "Please choose a CSV file"
@@ -15,7 +16,7 @@ ERR_NO_TEXT = "CSV must contain a text column"
 
 def form_version(model_version: Column) -> Column:
     """Canonical bundle of the batch form's model_version (absent / blank = v3), null if invalid."""
-    v = F.lower(F.trim(F.coalesce(model_version, F.lit("v3"))))
+    v = F.lower(F.regexp_replace(F.coalesce(model_version, F.lit("v3")), rf"(?U)^[{WS_CLASS}]+|[{WS_CLASS}]+$", ""))
     v = F.when(v == "", F.lit("v3")).otherwise(v)
     return F.when(v.isin(VALID_VERSIONS), F.regexp_replace(v, "^phase1-", ""))
 
@@ -26,7 +27,7 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
     bundle = form_version(F.col("model_version"))
     error = (F.when(name.isNull() | (name == ""), F.lit(ERR_NO_FILE))
              .when(~F.lower(name).endswith(".csv"), F.lit(ERR_NOT_CSV))
-             .when(~F.array_contains(F.col("header"), "text"), F.lit(ERR_NO_TEXT))
+             .when(~F.coalesce(F.array_contains(F.col("header"), "text"), F.lit(False)), F.lit(ERR_NO_TEXT))
              .when(bundle.isNull(), F.lit(ERR_VERSION)))
     return uploads.select(
         "upload_id", "file_name", "model_version", "uploaded_at",

@@ -75,7 +75,9 @@ def write_upload_results(results: DataFrame, checks: DataFrame, out_dir: str) ->
         paths["rejected"])
     (results.repartition("upload_id").sortWithinPartitions("upload_id", "line_no")
      .select("upload_id", "text", "label", "fake_probability", "fake_percent", "threshold", "model_version")
-     .write.mode("errorifexists").partitionBy("upload_id").option("header", True).csv(paths["results"]))
+     .write.mode("errorifexists").partitionBy("upload_id")
+     .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(paths["results"]))
     summary = results.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("total_reviews"),
         F.count_if(F.col("label") == "fake").alias("fake_count"),
