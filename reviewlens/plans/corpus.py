@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.sources.corpus import parse_corpus
+from reviewlens.session import job_dir
+from reviewlens.sources.corpus import corpus_report, parse_corpus
 from reviewlens.sources.tables import read_table
 
 # Generated-review dataset labels: CG (computer-generated) = fake, OR (original) = genuine.
@@ -13,8 +14,13 @@ CG_OR_LABELS = {"cg": 1, "or": 0}
 
 
 def ingest_path_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled review rows of the hotel corpus, with class, polarity, fold, hotel and counter."""
-    return parse_corpus(read_table(spark, base_dir, "corpus_files"))
+    """Labelled review rows of the hotel corpus, with class, polarity, fold, hotel and counter.
+
+    Skipped files and files whose name contradicts their folder are listed in a new job folder.
+    """
+    files = read_table(spark, base_dir, "corpus_files")
+    corpus_report(files).write.json(job_dir(spark, "corpus-report") + "/files")
+    return parse_corpus(files)
 
 
 def cg_or_reviews(spark: SparkSession, base_dir: str) -> DataFrame:

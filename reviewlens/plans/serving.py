@@ -13,6 +13,7 @@ from reviewlens.functions.json_text import json_number, json_string
 from reviewlens.operators import scoring as S
 from reviewlens.operators.requests import validate_requests
 from reviewlens.operators.uploads import check_uploads, distinct_lines, line_inputs
+from reviewlens.session import job_dir
 from reviewlens.sources.tables import read_table
 
 BUNDLES = ["v1", "v2", "v3"]
@@ -55,13 +56,25 @@ def score_uploads(uploads: DataFrame, upload_rows: DataFrame, weights: DataFrame
     return format_results(scored, ["upload_id", "line_no"])
 
 
-def score_upload_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Formatted result rows of the batch endpoint for every line of every accepted upload."""
+def _scored_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     weights, settings = _model(spark, base_dir)
     return score_uploads(read_table(spark, base_dir, "uploads"), read_table(spark, base_dir, "upload_rows"),
                          weights, settings)
 
 
+def score_upload_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Formatted result rows of the batch endpoint for every line of every accepted upload.
+
+    The rows, the rejected uploads, the CSV files and the summary are written to a new job folder.
+    """
+    out_dir = job_dir(spark, "upload-results")
+    scored = _scored_uploads(spark, base_dir)
+    scored.write.parquet(f"{out_dir}/rows")
+    results = spark.read.schema(scored.schema).parquet(f"{out_dir}/rows")
+    write_upload_results(results, check_uploads(read_table(spark, base_dir, "uploads")), out_dir)
+    return results
+
+
 def write_upload_results(results: DataFrame, checks: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the batch outputs under ``out_dir``:
 
@@ -99,8 +112,15 @@ def download_lines(results: DataFrame) -> DataFrame:
 
 
 def download_results_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Three-column download lines (text, label, fake probability), JSON-encoded per value."""
-    return download_lines(score_upload_batch(spark, base_dir))
+    """Three-column download lines (text, label, fake probability), JSON-encoded per value.
+
+    One file per accepted upload is written to a new job folder.
+    """
+    out_dir = job_dir(spark, "downloads")
+    download_lines(_scored_uploads(spark, base_dir)).write.parquet(f"{out_dir}/rows")
+    lines = spark.read.parquet(f"{out_dir}/rows")
+    write_download_files(lines, f"{out_dir}/files")
+    return lines
 
 
 def write_download_files(lines: DataFrame, out_dir: str) -> str:
@@ -245,7 +265,7 @@ def blend_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per accepted upload: total reviews, fake, genuine and manual-review counts (the last always 0)."""
-    results = score_upload_batch(spark, base_dir)
+    results = _scored_uploads(spark, base_dir)
     return results.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("total_reviews"),
         F.count_if(F.col("label") == "fake").alias("fake_count"),

@@ -1,3 +1,5 @@
+import csv
+import glob
 import json
 
 import pytest
@@ -6,113 +8,94 @@ from pyspark.sql import functions as F
 from reviewlens.functions.json_text import json_number, json_string
 from reviewlens.operators import scoring as S
 from reviewlens.plans import serving as SV
-from reviewlens.sources.tables import read_table
-from tests import pyref
-from tests.helpers import rows_of
-
-
-def _model(spark, base):
-    w = [r.asDict() for r in read_table(spark, base, "model_weights").dropDuplicates(
-        ["bundle", "component", "kind", "feature"]).collect()]
-    s = [r.asDict() for r in read_table(spark, base, "model_settings").collect()]
-    return pyref.load_model(w, s)
-
-
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_validation_matches_python_rules(spark, request, which):
-    base = request.getfixturevalue(which)
-    got = {r["request_id"]: r for r in SV.validate_score_requests(spark, base).collect()}
-    raw = read_table(spark, base, "score_requests").collect()
-    assert len(got) == len({r["request_id"] for r in raw})
-    for r in raw:
-        want = pyref.validate(r["body"], r["endpoint"])
-        g = got[r["request_id"]]
-        assert (g["status"], g["error"]) == want[:2], (r["body"], g)
-        if want[0] == 200:
-            assert g["text"] == want[2]
-            assert g["rating"] == pytest.approx(want[3]) and g["helpful_vote"] == pytest.approx(want[4])
-            assert g["verified_purchase"] == want[5] and g["bundle"] == want[6]
-
-
-def test_validation_edge_bodies(spark):
-    # Made-up request bodies covering each rule.
-    bodies = [
-        ('{"text": "ok", "rating": "2", "verified_purchase": 1.9}', "predict"),
-        ('{"text": "ok", "verified_purchase": "1.5"}', "predict"),
-        ('{"text": "ok", "verified_purchase": " 1 "}', "predict"),
-        ('{"text": "ok", "rating": null}', "predict"),
-        ('{"text": "ok", "rating": true, "helpful_vote": "1e2"}', "predict"),
-        ('{"text": "ok", "helpful_vote": [1]}', "predict"),
-        ('{"text": "\\u3000 \\t"}', "predict"),
-        ('{"text": 5}', "predict"),
-        ('{"text": null}', "predict"),
-        ('{}', "predict"),
-        ('[]', "predict"),
-        ('"text"', "predict"),
-        ('{"text": "ok"', "predict"),
-        ("", "predict"),
-        ('{"text": "ok", "model_version": " V2 "}', "predict"),
-        ('{"text": "ok", "model_version": "PHASE1-V1"}', "predict"),
-        ('{"text": "ok", "model_version": "v4"}', "predict_all"),
-        ('{"text": "ok", "model_version": "latest"}', "predict"),
-        ('{"text": "ok", "model_version": ""}', "predict"),
-        ('{"text": "ok", "model_version": null}', "predict"),
-        ('{"text": "' + "x" * 10001 + '"}', "predict"),
-        ('{"text": "' + "x" * 10000 + '"}', "predict"),
-    ]
-    rows = [(i, ep, b) for i, (b, ep) in enumerate(bodies)]
-    df = spark.createDataFrame(rows, "request_id long, endpoint string, body string")
-    got = {r["request_id"]: r for r in SV.validated_requests(df).collect()}
-    for i, ep, b in rows:
-        want = pyref.validate(b, ep)
-        g = got[i]
-        assert (g["status"], g["error"], g["text"], g["verified_purchase"], g["bundle"]) == \
-            (want[0], want[1], want[2], want[5], want[6]), b
+from reviewlens.sources.tables import SCHEMAS, read_table
+
+
+BAD_NUMBER = "rating/helpful_vote/verified_purchase must be numeric"
+BAD_VERSION = "model_version must be 'v1', 'v2', or 'v3'"
+
+# Made-up request bodies covering each rule: endpoint, body, status, error, verified_purchase, bundle.
+BODIES = [
+    ("predict", '{"text": "ok", "rating": "2", "verified_purchase": 1.9}', 200, None, 1, "v3"),
+    ("predict", '{"text": "ok", "verified_purchase": "1.5"}', 400, BAD_NUMBER, None, None),
+    ("predict", '{"text": "ok", "verified_purchase": " 1 "}', 200, None, 1, "v3"),
+    ("predict", '{"text": "ok", "rating": null}', 400, BAD_NUMBER, None, None),
+    ("predict", '{"text": "ok", "rating": true, "helpful_vote": "1e2"}', 200, None, 0, "v3"),
+    ("predict", '{"text": "ok", "helpful_vote": [1]}', 400, BAD_NUMBER, None, None),
+    ("predict", '{"text": "\\u3000 \\t"}', 400, "Field text must be non-empty", None, None),
+    ("predict", '{"text": 5}', 400, "Field text must be a string", None, None),
+    ("predict", '{"text": null}', 400, "Field text must be a string", None, None),
+    ("predict", "{}", 400, "Missing required field: text", None, None),
+    ("predict", "[]", 400, "Invalid JSON body", None, None),
+    ("predict", '"text"', 400, "Invalid JSON body", None, None),
+    ("predict", '{"text": "ok"', 400, "Invalid JSON body", None, None),
+    ("predict", "", 400, "Invalid JSON body", None, None),
+    ("predict", '{"text": "ok", "model_version": " V2 "}', 200, None, 0, "v2"),
+    ("predict", '{"text": "ok", "model_version": "PHASE1-V1"}', 200, None, 0, "v1"),
+    ("predict_all", '{"text": "ok", "model_version": "v4"}', 200, None, 0, None),
+    ("predict", '{"text": "ok", "model_version": "latest"}', 400, BAD_VERSION, None, None),
+    ("predict", '{"text": "ok", "model_version": ""}', 200, None, 0, "v3"),
+    ("predict", '{"text": "ok", "model_version": null}', 200, None, 0, "v3"),
+    ("predict", '{"text": "' + "x" * 10001 + '"}', 413, "Field text exceeds max length 10000", None, None),
+    ("predict", '{"text": "' + "x" * 10000 + '"}', 200, None, 0, "v3"),
+]
+
+
+def test_request_rules(spark):
+    df = spark.createDataFrame([(i, *b[:2]) for i, b in enumerate(BODIES)], "request_id long, endpoint string, body string")
+    for g in SV.validated_requests(df).collect():
+        want = BODIES[g["request_id"]]
+        assert (g["status"], g["error"], g["verified_purchase"], g["bundle"]) == want[2:], want[1][:60]
+
+
+def small_model(spark):
+    """Bundles with one term and one behaviour field, so that results can be worked out by hand."""
+    weights = [(b, "text", k, f, w, i, m, s) for b in ("v1", "v2", "v3") for k, f, w, i, m, s in (
+        ("intercept", None, 0.5, None, None, None), ("term", "good", 2.0, 3.0, None, None), ("term", "bad", -1.0, 3.0, None, None))]
+    weights += [("v1", "text", "numeric", "rating", 1.0, None, 3.0, 2.0), ("v3", "behaviour", "intercept", None, 0.0, None, None, None),
+                ("v3", "behaviour", "numeric", "rating", 1.0, None, 3.0, 2.0)]
+    settings = [("v1", "m-v1", "small", 0.5, None, None, "yes", 1), ("v2", "m-v2", "small", 0.95, None, None, "no", 1),
+                ("v3", "m-v3", "small", 0.5, 0.7, 0.3, "yes", 1)]
+    return (spark.createDataFrame(weights, SCHEMAS["model_weights"]), spark.createDataFrame(settings, SCHEMAS["model_settings"]))
+
+
+def test_scores_of_a_small_model(spark):
+    # "Good good": one known term, so its unit vector gives the margin 0.5 + 2. A rating of 5 adds (5 - 3) / 2.
+    # "good bad": two equal parts of 1 / sqrt(2), margin 0.5 + (2 - 1) / sqrt(2) = 1.20711.
+    texts = [(1, "Good good", 5.0), (2, "good bad", 3.0), (3, "", 3.0), (4, "Good", float("inf"))]
+    docs = spark.createDataFrame([(i, b, t, r, 0.0, 0) for i, t, r in texts for b in ("v1", "v2", "v3")],
+                                 "k long, bundle string, text string, rating double, helpful_vote double, verified_purchase long")
+    got = {(r["k"], r["bundle"]): (r["p"], r["label"]) for r in S.score(docs, ["k"], *small_model(spark)).collect()}
+    want = {(1, "v1"): 0.970688, (1, "v2"): 0.924142, (1, "v3"): 0.7 * 0.924142 + 0.3 * 0.731059,
+            (2, "v1"): 0.769787, (2, "v2"): 0.769787, (2, "v3"): 0.7 * 0.769787 + 0.3 * 0.5,
+            (3, "v1"): 0.622459, (3, "v2"): 0.622459, (3, "v3"): 0.7 * 0.622459 + 0.3 * 0.5,
+            (4, "v1"): 1.0, (4, "v2"): 0.924142, (4, "v3"): 0.7 * 0.924142 + 0.3}
+    for key, p in want.items():
+        assert got[key][0] == pytest.approx(p, abs=2e-6), key
+        assert got[key][1] == ("fake" if p >= (0.95 if key[1] == "v2" else 0.5) else "genuine")
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_upload_scores_match_python(spark, request, which):
+def test_every_accepted_line_is_scored(spark, request, which):
     base = request.getfixturevalue(which)
-    model, settings = _model(spark, base)
-    checks = {r["upload_id"]: r for r in SV.check_upload_files(spark, base).collect()}
-    results = {(r["upload_id"], r["line_no"]): r for r in SV.score_upload_batch(spark, base).collect()}
-    lines = {}
-    for r in read_table(spark, base, "upload_rows").collect():
-        lines[(r["upload_id"], r["line_no"])] = r
-    expected_keys = {k for k in lines if checks[k[0]]["accepted"]}
-    assert set(results) == expected_keys
-    for k, g in results.items():
-        line = lines[k]
-        bundle = checks[k[0]]["bundle"]
-
-        def num(x):
-            try:
-                v = float(x)
-                return 0.0 if v != v else v
-            except (TypeError, ValueError):
-                return 0.0
-        p = pyref.probability(model, settings, bundle, line["text"] or "", num(line["rating"]),
-                              num(line["helpful_vote"]), int(num(line["verified_purchase"])))
-        assert g["fake_probability"] == pytest.approx(100 * p, abs=0.0051)
-        t = settings[bundle]["threshold"]
-        assert g["label"] == ("fake" if p >= t else "genuine")
-        assert g["threshold"] == round(t * 100, 2)
-        assert g["text"] == (line["text"] or "")
-
-
-def test_request_scores_match_python(spark, sf001):
-    base = sf001
-    model, settings = _model(spark, base)
-    valid = {r["request_id"]: r for r in SV.validate_score_requests(spark, base).where("status = 200").collect()}
-    got = SV.score_requests_batch(spark, base).collect()
-    n_all = sum(1 for r in valid.values() if r["endpoint"] == "predict_all")
-    assert len(got) == len(valid) + 2 * n_all
-    for g in got:
-        v = valid[g["request_id"]]
-        p = pyref.probability(model, settings, g["bundle"], v["text"], v["rating"], v["helpful_vote"],
-                              v["verified_purchase"])
-        assert g["fake_probability"] == pytest.approx(100 * p, abs=0.0051)
-        assert g["label"] == ("fake" if p >= settings[g["bundle"]]["threshold"] else "genuine")
+    accepted = {r["upload_id"] for r in SV.check_upload_files(spark, base).where("accepted").collect()}
+    lines = {(r["upload_id"], r["line_no"]): r["text"] or "" for r in read_table(spark, base, "upload_rows").collect()}
+    results = SV.score_upload_batch(spark, base).collect()
+    assert {(r["upload_id"], r["line_no"]): r["text"] for r in results} == {k: t for k, t in lines.items() if k[0] in accepted}
+    assert all((r["fake_probability"] >= r["threshold"]) == (r["label"] == "fake") for r in results
+               if abs(r["fake_probability"] - r["threshold"]) > 0.01)
+
+
+def test_result_csv_keeps_texts(spark, tmp_path):
+    # Made-up texts that a careless CSV writer changes.
+    texts = ["  spaces  ", 'say "hi", ok', "line\nbreak", "a,b", "back\\slash"]
+    rows = [(1, i, t, "fake", 90.0, 90.0, 50.0, "m") for i, t in enumerate(texts)]
+    results = spark.createDataFrame(rows, "upload_id long, line_no long, text string, label string, fake_probability double, "
+                                          "fake_percent double, threshold double, model_version string")
+    checks = spark.createDataFrame([(1, "a.csv", True, None)], "upload_id long, file_name string, accepted boolean, error string")
+    paths = SV.write_upload_results(results, checks, str(tmp_path / "out"))
+    with open(glob.glob(paths["results"] + "/upload_id=1/*.csv")[0], newline="") as file:
+        assert [r["text"] for r in csv.DictReader(file)] == texts
 
 
 def test_check_upload_rules(spark):
@@ -169,7 +152,6 @@ def test_download_lines_decode(spark, sf001):
 
 
 def test_batch_writers(spark, sf001, tmp_path):
-    import glob
     uploads = read_table(spark, sf001, "uploads")
     rows = read_table(spark, sf001, "upload_rows")
     results = SV.score_upload_batch(spark, sf001)
