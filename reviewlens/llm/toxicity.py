@@ -162,7 +162,7 @@ def scored(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
 
 
-def trained_model(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> Model:
+def trained_model(docs: DataFrame, labels: DataFrame, per_class: int = 1000) -> Model:
     """Model from a sample of at most ``per_class`` toxic and as many harmless labelled documents."""
     return train(*training_sample(docs, labels, per_class))
 
