@@ -9,8 +9,8 @@ whole corpus and stored beside them.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,26 +28,48 @@ from reviewlens.session import job_dir
 BLOCK_IDS = 1 << 18
 
 
+#: Marks at which a word may be cut; the tokenizer never joins them with ASCII letters or digits.
+_IS_MARK = np.isin(np.arange(256), list(b'.,;:!?"()-'))
+_IS_PLAIN = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123)])
+
+
+def _cut_at_marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple:
+    """Spans and rows of the parts of every word between plain characters and marks."""
+    mark, plain = _IS_MARK[data], _IS_PLAIN[data]
+    begins = np.zeros(len(data), bool)
+    begins[1:] = (mark[1:] & plain[:-1]) | (plain[1:] & mark[:-1])
+    begins[starts] = True
+    parts = np.flatnonzero(begins)
+    word = np.searchsorted(starts, parts, "right") - 1
+    return parts, np.minimum(np.append(parts[1:], len(data)), ends[word]), rows[word]
+
+
+@lru_cache(1)
+def _encoder(tokenizer: str) -> tuple:
+    """The tokenizer and the ids of words met so far, which later tasks of a Python worker use again."""
+    from tokenizers import Tokenizer
+    return Tokenizer.from_str(tokenizer), WordCache()
+
+
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit integers) of every text of ``docs`` (doc_id, text).
 
-    ``tokenizer`` is the content of a tokenizer file whose tokens never cross white space. So every
-    word is encoded once and looked up from then on. ``end_id`` closes each document, also a null or
+    ``tokenizer`` is the content of a tokenizer file that lower-cases texts and whose tokens never cross
+    white space or hold both letters and marks. So every word is encoded once and looked up from then on. ``end_id`` closes each document, also a null or
     empty one, which has no other id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        encoder, cache = Tokenizer.from_str(shared.value), WordCache()
+        encoder, cache = _encoder(shared.value)
         for batch in batches:
             for first, data, offsets in chunks(batch.column("text"), 4 << 20):
-                starts, ends, rows = word_spans(data, offsets)
+                starts, ends, rows = _cut_at_marks(data, *word_spans(data, offsets))
                 raw = data.tobytes()
                 encode = lambda new: [e.ids for e in encoder.encode_batch_fast(
                     [raw[starts[k]:ends[k]].decode() for k in new], add_special_tokens=False)]
-                flat, sizes = cache.values(hash_spans(data, starts, ends), encode)
+                flat, sizes = cache.values(hash_spans(data, starts, ends, lower=True), encode)
                 count = len(offsets) - 1
                 lengths = np.bincount(rows, sizes, count).astype(np.int64)
                 after = np.cumsum(lengths)

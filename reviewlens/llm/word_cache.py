@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 
 
 class WordCache:
     """Keeps a list of integers for every word; starts again when it holds more than ``limit`` words."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 1_500_000):
         self.limit = limit
         self._clear()
 
@@ -25,7 +26,9 @@ class WordCache:
         """
         if not len(hashes):
             return np.empty(0, np.int32), np.empty(0, np.int64)
-        unique, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        inverse, unique = pd.factorize(hashes)
+        first = np.empty(len(unique), np.int64)
+        first[inverse[::-1]] = np.arange(len(hashes) - 1, -1, -1)
         if len(self.keys) > self.limit:
             self._clear()
         at = np.searchsorted(self.keys, unique)
@@ -36,8 +39,9 @@ class WordCache:
             sizes = np.fromiter(map(len, lists), np.int64, len(lists))
             flat = np.fromiter((x for values in lists for x in values), np.int32, int(sizes.sum()))
             self.starts = np.append(self.starts, len(self.flat) + np.cumsum(sizes) - sizes)
-            self.rows = np.insert(self.rows, at[~known], len(self.sizes) + np.arange(len(lists)))
-            self.keys = np.insert(self.keys, at[~known], unique[~known])
+            keys = np.append(self.keys, unique[~known])
+            order = np.argsort(keys, kind="stable")
+            self.keys, self.rows = keys[order], np.append(self.rows, len(self.sizes) + np.arange(len(lists)))[order]
             self.sizes, self.flat = np.append(self.sizes, sizes), np.append(self.flat, flat)
         row = self.rows[np.searchsorted(self.keys, unique)][inverse]
         sizes = self.sizes[row]

@@ -87,3 +87,33 @@ def test_toxicity_knows_unseen_endings():
     model = toxicity.train(pa.array(texts), pa.array([k % 2 for k in range(400)]))
     low, high, empty = toxicity.score_texts(pa.array([plain(), plain() + " grumpferous", None]), model)
     assert low < 0.3 < high and empty < 0.3
+
+
+def test_edit_similarity_of_lines(spark):
+    pairs = [("a b c", "a c", 2), ("a b", "a b b", 2), ("x b c d", "y b c e", 2), ("one two", "one too", 1), ("b a", "a b", 2), ("a", "zz a", 3)]
+    rows = [(k, a.split(), b.split(), 10, 10, d) for k, (a, b, d) in enumerate(pairs)]
+    lines = spark.createDataFrame(rows, "id int, words_a array<string>, words_b array<string>, length_a int, length_b int, distance int")
+    for most in (0, 1, 2, 3):
+        got = {r["id"] for r in line_duplicates._similar(lines, 1 - most / 10).collect()}
+        assert got == {r[0] for r in rows if r[5] <= most}
+
+
+def test_simhash_is_the_majority_of_bits(spark):
+    rows = [(" ".join(f"w{k * k % 97}" for k in range(n)),) for n in (1, 6, 255, 256, 700)]
+    words = F.split("text", " ")
+    got = spark.createDataFrame(rows, "text string").select(
+        F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"), line_duplicates.simhash(words).alias("sim")).collect()
+    for r in got:
+        assert r["sim"] == sum(1 << k for k in range(63) if 2 * sum(h >> k & 1 for h in r["hashes"]) > len(r["hashes"]))
+
+
+def test_token_ids_equal_the_library(spark):
+    from tokenizers import Tokenizer
+    from reviewlens.llm.token_files import token_ids
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["it's <|endoftext|> (éa) x-y's A.'B \"Q\" -a'll", "", "a.b,c  \n(D) 12.5% naïve—so", " \t", "é. (é) 漢字, ok"]
+    with open(path, encoding="utf-8") as file:
+        found = token_ids(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file.read(), 2)
+    library = Tokenizer.from_file(path)
+    for r in found.collect():
+        assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode(texts[r["doc_id"]], add_special_tokens=False).ids + [2]
