@@ -42,8 +42,13 @@ def read_requests(spark: SparkSession, path: str, endpoint: str = "predict") ->
 
 
 def read_requests_stream(spark: SparkSession, folder: str, endpoint: str = "predict") -> DataFrame:
-    """New JSON-lines files in ``folder`` as a stream of request bodies."""
-    lines = spark.readStream.text(folder)
-    return lines.select(F.xxhash64(F.col("value"), F.input_file_name()).alias("request_id"),
-                        F.lit(endpoint).alias("endpoint"), F.col("value").alias("body"),
-                        F.current_timestamp().alias("received_at"))
+    """New JSON-lines files in ``folder`` as a stream of request bodies; blank lines are skipped.
+
+    A request's id comes from its file and line, so equal bodies stay separate requests and a replayed
+    file gives the same ids. One task reads a whole file.
+    """
+    files = spark.readStream.text(folder, wholetext=True)
+    lines = files.select(F.col("_metadata.file_path").alias("file"), F.posexplode(F.split("value", "\r?\n")).alias("line", "body"))
+    return lines.where(F.trim("body") != "").select(
+        F.xxhash64("file", "line").alias("request_id"), F.lit(endpoint).alias("endpoint"), "body",
+        F.current_timestamp().alias("received_at"))

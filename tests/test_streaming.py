@@ -77,3 +77,17 @@ def test_upload_stream_equals_batch_after_restart(spark, sf001, tmp_path):
     assert got == want
     rejected = {r["upload_id"] for r in US.read_rejected(spark, out).collect()}
     assert rejected == {r["upload_id"] for r in SV.check_upload_files(spark, sf001).where("not accepted").collect()}
+
+
+def test_request_files_keep_equal_bodies(spark, tmp_path):
+    # Made-up request bodies.
+    from reviewlens.sources.files import read_requests_stream
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.jsonl").write_text('{"text": "good"}\n{"text": "good"}\r\n\n{"text": "bad"}\n')
+    (tmp_path / "in" / "b.jsonl").write_text('{"text": "good"}')
+    stream = read_requests_stream(spark, str(tmp_path / "in")).writeStream.format("parquet") \
+        .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start(str(tmp_path / "out"))
+    stream.awaitTermination()
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted(r["body"] for r in rows) == ['{"text": "bad"}'] + 3 * ['{"text": "good"}']
+    assert len({r["request_id"] for r in rows}) == 4
