@@ -33,6 +33,12 @@ def test_repeated_lines(spark):
     assert left[5] is None and left[7] == " \n " and left[None] == "one"
 
 
+def test_rows_of_different_numbers_stay(spark):
+    text = "Total 15 20 35\nTotal 1 2 3\n10 20 30\n41 52 63\nTotal: 15, 20, 35"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert line_duplicates.without_repeated_lines(docs).first()["text"] == text[:text.rindex("\n")]
+
+
 def test_mixture_meets_targets(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', int(id % 7))").alias("text"),
                                     F.expr("case when id % 3 = 0 then null when id % 50 = 1 then 'a' else 'b' end").alias("source"))
