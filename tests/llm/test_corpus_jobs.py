@@ -26,6 +26,12 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_groups_without_or_with_the_same_id_stay_apart(spark):
+    rows = [(None, "one text without an id"), (None, "some other words here"), (7, "first text of seven"), (7, "seven has another one"), (None, "one text without an id")]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2)
+    assert sorted(r["text"] for r in left.collect()) == sorted({text for _, text in rows})
+
+
 def test_repeated_lines(spark):
     docs = spark.createDataFrame(ROWS, SCHEMA)
     left = {r["doc_id"]: r["text"] for r in line_duplicates.without_repeated_lines(docs).collect()}
