@@ -86,7 +86,7 @@ GENERAL = (
 
 _WORD = r"0-9a-z\x{80}-\x{10FFFF}"
 #: Texts that this does not match hold no rule's words.
-_ANY = (r"(?i)licen[cs]|spdx|rights reserved|propriet|public[^0-9a-z]+domain|"
+_ANY = (r"(?i)licen[cs]|spdx|rights[^0-9a-z]+reserved|propriet|public[^0-9a-z]+domain|"
         r"cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by|under|subject|governed|according")
 
 

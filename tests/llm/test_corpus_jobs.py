@@ -67,6 +67,12 @@ def test_licenses(spark):
     assert {r["label"] for r in places.where("kept").collect()} == {"mit", "cc-by-nc", "apache-2"}
 
 
+def test_wrapped_rights_statement(spark):
+    docs = spark.createDataFrame([(1, "(c) Example. All rights\n * reserved."), (2, "All  rights  reserved")], "doc_id long, text string")
+    _, places = licenses.scan_licenses(docs)
+    assert [r["label"] for r in places.where("kept").collect()] == ["all-rights-reserved"] * 2
+
+
 def test_nearest_vectors(spark):
     values = np.random.default_rng(1).normal(size=(60, 5))
     rows = [(k, v.tolist()) for k, v in enumerate(values)] + [(100, None), (101, [0.0] * 5), (102, [1.0, None, 0.0, 0.0, 0.0]), (103, [float("nan")] * 5)]
