@@ -45,6 +45,18 @@ def test_rows_of_different_numbers_stay(spark):
     assert line_duplicates.without_repeated_lines(docs).first()["text"] == text[:text.rindex("\n")]
 
 
+def made_up_words(random, count):
+    return ["".join(random.choice(list("abcdefghijklmnop"), 6)) for _ in range(count)]
+
+
+def test_lines_with_one_changed_character_are_copies(spark):
+    random = np.random.default_rng(3)
+    lines = [" ".join(made_up_words(random, 6 + k % 20)) for k in range(60)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(line[:20] + "z" + line[21:] for line in lines))], "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in line_duplicates.without_repeated_lines(docs).collect()}
+    assert left == {1: "\n".join(lines), 2: ""}
+
+
 def test_mixture_meets_targets(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', int(id % 7))").alias("text"),
                                     F.expr("case when id % 3 = 0 then null when id % 50 = 1 then 'a' else 'b' end").alias("source"))
