@@ -57,6 +57,16 @@ def test_lines_with_one_changed_character_are_copies(spark):
     assert left == {1: "\n".join(lines), 2: ""}
 
 
+def test_copies_among_many_lines_of_one_template(spark):
+    # Made-up lines that share most words; only those with the same ending are near copies.
+    random = np.random.default_rng(4)
+    template = " ".join(made_up_words(random, 15))
+    lines = [" ".join([template, *made_up_words(random, 4)]) for _ in range(60)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(line[:-1] + "z" for line in lines))], "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in line_duplicates.without_repeated_lines(docs).collect()}
+    assert left == {1: "\n".join(lines), 2: ""}
+
+
 def test_mixture_meets_targets(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', int(id % 7))").alias("text"),
                                     F.expr("case when id % 3 = 0 then null when id % 50 = 1 then 'a' else 'b' end").alias("source"))
