@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import stored
@@ -33,42 +33,58 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every beginning of a word, and of the reversed word, from just before its middle on.
 
     ``node`` identifies the ``at`` first letters, ``next`` is the letter behind them, and ``start`` marks
-    the half at which the word's own search begins.
+    the half at which the word's own search begins. ``at`` is negative in reversed words.
     """
     for batch in batches:
         words = batch.column("word").to_pylist()
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        begin = np.cumsum(sizes + 1) - sizes - 1
+        owner = np.repeat(np.arange(len(words)), sizes + 1)
+        at = np.arange(len(owner)) - begin[owner]
+        powers = np.cumprod(np.full(int(sizes.max(initial=0)) + 1, _BASE))[at]
         for backward in (False, True):
-            texts = [word[::-1] for word in words] if backward else words
-            letters = np.frombuffer("".join(text + END for text in texts).encode("utf-32-le"), np.uint32)
-            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            begin = np.cumsum(sizes + 1) - sizes - 1
-            owner = np.repeat(np.arange(len(texts)), sizes + 1)
-            at = np.arange(len(letters)) - begin[owner]
-            powers = np.cumprod(np.full(int(sizes.max(initial=0)) + 1, _BASE))
-            values = mix(letters.astype(np.uint64) + np.uint64(1 + backward << 32)) * powers[at]
+            text = END.join([*(word[::-1] for word in words), ""] if backward else [*words, ""])
+            letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            values = mix(letters.astype(np.uint64) + np.uint64(1 + backward << 32)) * powers
             before = np.cumsum(values) - values
-            node = mix(before - before[begin][owner] + at.astype(np.uint64)).view(np.int64)
             start = (sizes - sizes // 2 if backward else sizes // 2)[owner]
             kept = np.flatnonzero(at >= start - 1)
+            node = mix(before[kept] - before[begin][owner[kept]] + at[kept].astype(np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word").take(pa.array(owner[kept])), pa.array(np.full(len(kept), backward)), pa.array(at[kept], pa.int32()),
-                 pa.array(node[kept]), pa.array(letters[kept].astype(np.int32)), pa.array((at == start)[kept])],
-                ["word", "backward", "at", "node", "next", "start"])
+                [batch.column("key").take(pa.array(owner[kept])), pa.array((-at if backward else at)[kept].astype(np.int32)),
+                 pa.array(node), pa.array(letters[kept].astype(np.int32)), pa.array((at == start)[kept])],
+                ["key", "at", "node", "next", "start"])
+
+
+def _marks(rest: Column) -> list[Column]:
+    """One bit for the next two letters of ``rest`` and one for all of it.
+
+    An edge has the bits of all words that go on behind it, so most searches that would end there are seen at once.
+    """
+    bit = lambda text: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(text), F.lit(64)))
+    return [bit(F.substring(rest, 1, 2)).alias("ahead"), bit(rest).alias("tails")]
 
 
 def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges of both tries and the first state of every word, from ``words`` (word, n)."""
-    prefixes = words.select("word").mapInArrow(_prefixes, "word string, backward boolean, at int, node long, next int, start boolean")
+    words = words.withColumn("key", F.xxhash64("word"))
+    prefixes = words.select("key", "word").mapInArrow(_prefixes, "key long, at int, node long, next int, start boolean")
     nodes = prefixes.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"), F.max("start").alias("start")).where("start or low < high")
-    paths = prefixes.join(nodes.select("node"), "node").groupBy("word", "backward").agg(F.array_sort(F.collect_list(F.struct("at", "node", "start"))).alias("path"))
-    paths = stored(paths.join(words, "word").withColumn("letters", F.concat(F.when(F.col("backward"), F.reverse("word")).otherwise(F.col("word")), F.lit(END))), "paths")
+    points = prefixes.join(nodes.select("node").hint("shuffle_hash"), "node").groupBy("key").agg(F.collect_list(F.struct("at", "node", "start")).alias("points"))
+    ahead = F.struct(F.lit(False).alias("backward"), F.concat("word", F.lit(END)).alias("letters"),
+                     F.array_sort(F.filter("points", lambda p: p["at"] > 0)).alias("path"))
+    back = F.struct(F.lit(True).alias("backward"), F.concat(F.reverse("word"), F.lit(END)).alias("letters"), F.array_sort(F.transform(
+        F.filter("points", lambda p: p["at"] < 0), lambda p: F.struct((-p["at"]).alias("at"), p["node"].alias("node"), p["start"].alias("start")))).alias("path"))
+    paths = stored(words.join(points, "key").select("word", "n", F.inline(F.array(ahead, back))), "paths")
 
     after = F.get("path", F.col("k") + 1)
     span = F.coalesce(after["at"], F.length("letters")) - F.col("point.at")
+    tail = F.substring("letters", F.col("point.at") + 1 + span, F.length("letters"))
     edges = paths.select("*", F.posexplode("path").alias("k", "point")).select(
         F.col("point.node").alias("node"), F.substring("letters", F.col("point.at") + 1, span).alias("label"), after["node"].alias("child"),
-        F.length("word").alias("size"), F.when(after.isNull(), F.struct("word", "n")).alias("found"))
-    edges = edges.groupBy("node", "label", "child").agg(F.min("size").alias("shortest"), F.max("size").alias("longest"), F.max("found").alias("found"))
+        F.length("word").alias("size"), *_marks(tail), F.when(after.isNull(), F.struct("word", "n")).alias("found"))
+    edges = edges.groupBy("node", "label", "child").agg(
+        F.min("size").alias("shortest"), F.max("size").alias("longest"), F.max("found").alias("found"), *(F.bit_or(c).alias(c) for c in ("ahead", "tails")))
     starts = paths.select("word", "letters", F.explode(F.filter("path", lambda p: p["start"])).alias("point")) \
         .select("word", F.substring("letters", F.col("point.at") + 1, F.length("letters")).alias("rest"), F.col("point.node").alias("node"), F.lit(0).alias("edits"))
     return stored(edges, "edges"), starts
@@ -86,10 +102,12 @@ def _advance(states: DataFrame, edges: DataFrame) -> DataFrame:
         .where((F.col("edits") == 0) | F.startswith("rest", "label")) \
         .select("*", F.explode(F.when(F.col("edits") == 0, any_move).otherwise(exact)).alias("move"))
     used = F.length("label") + F.coalesce("move", F.lit(0))
+    steps = steps.withColumn("after", F.substring("rest", used + 1, F.length("rest")))
+    ahead, tails = _marks(F.col("after"))
     fits = F.when(F.col("move").isNull(), F.startswith("rest", "label")) \
         .otherwise((F.length("rest") >= used) & (F.levenshtein(F.substring("rest", F.lit(1), used), "label", 1) == 1))
-    moved = steps.where(fits).select("word", F.substring("rest", used + 1, F.length("rest")).alias("rest"), F.col("child").alias("node"),
-                                     (F.col("edits") + F.col("move").isNotNull().cast("int")).alias("edits"), "found")
+    moved = steps.where((F.col("ahead").bitwiseAND(ahead) != 0) & (F.col("tails").bitwiseAND(tails) != 0)).where(fits).select(
+        "word", F.col("after").alias("rest"), F.col("child").alias("node"), (F.col("edits") + F.col("move").isNotNull().cast("int")).alias("edits"), "found")
     return moved.where(F.when(F.col("node").isNull(), (F.col("rest") == "") & (F.col("edits") == 1)).otherwise(F.col("rest") != ""))
 
 
@@ -110,7 +128,9 @@ def neighbours(words: DataFrame) -> DataFrame:
 def word_counts(docs: DataFrame, least_letters: int = 7, least_count: int = 2) -> DataFrame:
     """(word, n) of the words in ``docs`` (text) with enough letters and occurrences; A-Z count as a-z."""
     runs = F.regexp_extract_all("text", F.lit(f"[A-Za-z\\u00C0-\\u00FF]{{{least_letters},}}"), F.lit(0))
-    return docs.select(F.explode(runs).alias("run")).groupBy(F.translate("run", ascii_uppercase, ascii_lowercase).alias("word")) \
+    plain = F.length("run") == F.octet_length("run")
+    lower = F.when(plain, F.lower("run")).otherwise(F.translate("run", ascii_uppercase, ascii_lowercase))
+    return docs.select(F.explode(runs).alias("run")).groupBy(lower.alias("word")) \
         .agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
 
 
