@@ -69,12 +69,15 @@ def _number_ok(x: Column, parsed: Column) -> Column:
 def requested_version(mv: Column) -> Column:
     """Canonical bundle (v1/v2/v3) of a model_version value, null when it is not valid.
 
-    Absent, JSON null and the empty string mean v3; any other string is trimmed and
-    lower-cased; a ``phase1-`` prefix is dropped. Other JSON types are not valid.
+    Absent, null, false, 0 and whatever is empty (string, list, object) mean v3; any other string
+    is trimmed and lower-cased; a ``phase1-`` prefix is dropped. Other values are not valid.
     """
     t = _type(mv)
     s = F.try_variant_get(mv, "$", "string")
-    raw = (F.when(mv.isNull() | (t == "VOID"), F.lit("v3"))
+    nothing = (F.when(t == "BOOLEAN", ~F.try_variant_get(mv, "$", "boolean"))
+               .when(t.rlike(_NUMBER_TYPE), F.try_variant_get(mv, "$", "double") == 0)
+               .otherwise((t == "VOID") | F.to_json(mv).isin("[]", "{}")))
+    raw = (F.when(mv.isNull() | nothing, F.lit("v3"))
            .when(t == "STRING", F.when(s == "", F.lit("v3"))
                  .otherwise(F.lower(F.regexp_replace(s, rf"(?U)^[{WS_CLASS}]+|[{WS_CLASS}]+$", "")))))
     return F.when(raw.isin(VALID_VERSIONS), F.regexp_replace(raw, "^phase1-", ""))

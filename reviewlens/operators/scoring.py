@@ -6,10 +6,11 @@ adds a ``behaviour`` component (rating, helpful votes, verified purchase) and bl
 the two probabilities: alpha * p_text + (1 - alpha) * p_behaviour.
 
 Scoring plan for a table of texts:
-  1. terms of each text -> (term, tf) pairs in one row (sort + run lengths, no shuffle);
-  2. explode, join the vocabulary (broadcast when its size is within the checked
-     limit), weight (1 + ln tf) * idf, partial-aggregate sum(w^2) and sum(w * coef)
-     per text: one small row per text crosses the shuffle;
+  1. terms of each text -> (term, tf) pairs in one row (sort + run lengths, no shuffle), once for
+     all bundles that score the text;
+  2. explode, join the vocabulary (one row per term with the numbers of every bundle; Spark decides
+     by its size whether to broadcast it), weight (1 + ln tf) * idf, partial-aggregate sum(w^2) and
+     sum(w * coef) per text and bundle: small rows cross the shuffle;
   3. join back to the texts (which never travel with their terms) and add the
      numeric part: coef * (x - mean) / std against a one-row-per-bundle table.
 """
@@ -23,9 +24,6 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import text as TX
 
-# A vocabulary table above this many rows is joined by shuffle instead of broadcast.
-MAX_BROADCAST_VOCAB_ROWS = 2_000_000
-
 
 def clean_weights(weights: DataFrame) -> DataFrame:
     """Weight rows with repeated copies removed (copies agree on every column)."""
@@ -33,12 +31,13 @@ def clean_weights(weights: DataFrame) -> DataFrame:
 
 
 def term_weights(weights: DataFrame) -> DataFrame:
-    """(bundle, term, idf, coef) for the text component's vocabulary.
+    """(term, uses) for the text components' vocabularies; uses: bundle, idf and coef of each bundle with the term.
 
     A term row without an idf cannot be weighted and is left out of the vocabulary.
     """
-    return (weights.where((F.col("component") == "text") & (F.col("kind") == "term") & F.col("idf").isNotNull())
-            .select("bundle", F.col("feature").alias("term"), "idf", F.col("weight").alias("coef")))
+    terms = weights.where((F.col("component") == "text") & (F.col("kind") == "term") & F.col("idf").isNotNull())
+    use = F.struct("bundle", "idf", F.col("weight").alias("coef"))
+    return terms.groupBy(F.col("feature").alias("term")).agg(F.collect_list(use).alias("uses"))
 
 
 def numeric_weights(weights: DataFrame) -> DataFrame:
@@ -63,21 +62,16 @@ def numeric_weights(weights: DataFrame) -> DataFrame:
     return rows.groupBy("bundle", "component").agg(*aggs)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def tfidf_dot(docs: DataFrame, keys: Sequence[str], vocab: DataFrame) -> DataFrame:
     """Per (keys, bundle): dot product of the L2-normalised sublinear tf-idf vector with the
-    term coefficients. ``docs`` holds keys, bundle and text. Texts without any vocabulary
-    term get no row (their text part is 0)."""
-    counted = TX.with_term_counts(docs.select(*keys, "bundle", "text"), "text", "terms")
-    pairs = counted.select(*keys, "bundle", F.explode("terms").alias("t"))
-    pairs = pairs.select(*keys, "bundle", F.col("t.term").alias("term"), F.col("t.tf").alias("tf"))
-    joined = pairs.join(vocab, ["bundle", "term"])
+    term coefficients. ``docs`` holds keys, bundles (those that score the text) and text. Texts
+    without any vocabulary term get no row (their text part is 0)."""
+    counted = TX.with_term_counts(docs.select(*keys, "bundles", "text"), "text", "terms")
+    pairs = counted.select(*keys, "bundles", F.explode("terms").alias("t"))
+    joined = pairs.select(*keys, "bundles", F.col("t.term").alias("term"), F.col("t.tf").alias("tf")).join(vocab, "term")
+    used = joined.select(*keys, "bundles", "tf", F.inline("uses")).where(F.array_contains("bundles", F.col("bundle")))
     w = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")
-    agg = joined.groupBy(*keys, "bundle").agg(F.sum(w * w).alias("ss"), F.sum(w * F.col("coef")).alias("dot"))
+    agg = used.groupBy(*keys, "bundle").agg(F.sum(w * w).alias("ss"), F.sum(w * F.col("coef")).alias("dot"))
     return agg.select(*keys, "bundle", F.when(F.col("ss") > 0, F.col("dot") / F.sqrt("ss")).otherwise(0.0)
                       .alias("text_dot"))
 
@@ -98,29 +92,33 @@ def sigmoid(z: Column) -> Column:
 
 def score(docs: DataFrame, keys: Sequence[str], weights: DataFrame, settings: DataFrame,
           profile: str = "serving", with_parts: bool = False) -> DataFrame:
-    """Fake probability of every (keys, bundle) row of ``docs``.
+    """Fake probability of every row of ``docs`` under its bundle or bundles.
 
-    ``docs`` columns: keys..., bundle, text, rating, helpful_vote, verified_purchase
-    (numbers already parsed, absent = 0). Returns docs plus ``p`` (probability),
+    ``docs`` columns: unique keys..., text, rating, helpful_vote, verified_purchase (numbers already
+    parsed, absent = 0), and either bundle or the array bundles, which gives one row per entry and
+    costs the text work once. Returns the columns of docs (bundle for bundles) plus ``p`` (probability),
     ``label`` ('fake' when p >= the bundle threshold), ``threshold`` and ``model_version``;
     with ``with_parts`` also the text-model probability, the behaviour-model probability
     and the blend weight (the last two null for bundles without a behaviour model).
     """
     weights = clean_weights(weights)
-    vocab = broadcast_if_small(term_weights(weights), MAX_BROADCAST_VOCAB_ROWS)
+    vocab = term_weights(weights)
     numeric = numeric_weights(weights)
     text_num = numeric.where(F.col("component") == "text").drop("component")
     beh = numeric.where(F.col("component") == "behaviour").drop("component")
     beh = beh.select("bundle", *[F.col(c).alias(f"b_{c}") for c in beh.columns if c != "bundle"])
     conf = settings.select("bundle", "model_version", "threshold", "blend_weight_text")
 
+    if "bundles" not in docs.columns:
+        docs = docs.withColumn("bundles", F.array("bundle")).drop("bundle")
     feats = docs.withColumns(TX.style_feature_columns(F.col("text"), profile))
     feats = feats.withColumns({
         "rating": F.col("rating").cast("double"),
         "helpful_vote": F.col("helpful_vote").cast("double"),
         "verified_purchase": F.col("verified_purchase").cast("double"),
     })
-    dots = tfidf_dot(docs.select(*keys, "bundle", "text"), keys, vocab)
+    feats = feats.withColumn("bundle", F.explode("bundles"))
+    dots = tfidf_dot(docs, keys, vocab)
     # Model tables hold one row per bundle: broadcasting them is bounded by the bundle count.
     scored = (feats.join(dots, [*keys, "bundle"], "left")
               .join(F.broadcast(text_num), "bundle")
@@ -139,7 +137,7 @@ def score(docs: DataFrame, keys: Sequence[str], weights: DataFrame, settings: Da
     out = out.withColumn("p", F.when(blended, blend_probability(F.col("p_text"), F.col("p_meta"), F.col("alpha")))
                          .otherwise(F.col("p_text")))
     out = out.withColumn("label", F.when(F.col("p") >= F.col("threshold"), F.lit("fake")).otherwise(F.lit("genuine")))
-    keep = [c for c in docs.columns] + ["p", "label", "threshold", "model_version"]
+    keep = ["bundle" if c == "bundles" else c for c in docs.columns] + ["p", "label", "threshold", "model_version"]
     if with_parts:
         keep += ["p_text", "p_meta", "alpha"]
     return out.select(*keep)

@@ -155,10 +155,8 @@ def validate_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_valid_requests(valid: DataFrame, weights: DataFrame, settings: DataFrame) -> DataFrame:
     """Score valid requests: ``predict`` with its routed bundle, ``predict_all`` with all three."""
-    routed = valid.withColumn(
-        "bundle", F.explode(F.when(F.col("endpoint") == "predict_all",
-                                   F.array(*[F.lit(b) for b in BUNDLES])).otherwise(F.array("bundle"))))
-    docs = routed.select("request_id", "endpoint", "bundle", "text", "rating", "helpful_vote", "verified_purchase")
+    bundles = F.when(F.col("endpoint") == "predict_all", F.array(*[F.lit(b) for b in BUNDLES])).otherwise(F.array("bundle"))
+    docs = valid.select("request_id", "endpoint", bundles.alias("bundles"), "text", "rating", "helpful_vote", "verified_purchase")
     scored = S.score(docs, ["request_id"], weights, settings)
     return scored.select(
         "request_id", "bundle", "endpoint", "label",
@@ -245,7 +243,7 @@ def model_artifact_roundtrip(spark: SparkSession, base_dir: str, out_dir: str |
 
 def _all_bundle_docs(spark: SparkSession, base_dir: str, bundles: list[str]) -> DataFrame:
     valid = validated_requests(read_table(spark, base_dir, "score_requests")).where(F.col("status") == 200)
-    return valid.select("request_id", F.explode(F.array(*[F.lit(b) for b in bundles])).alias("bundle"),
+    return valid.select("request_id", F.array(*[F.lit(b) for b in bundles]).alias("bundles"),
                         "text", "rating", "helpful_vote", "verified_purchase")
 
 

@@ -1,9 +1,12 @@
 """Literal cases of number, label, upload and request rules."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.functions import values as V
+from reviewlens.functions.json_text import json_string
 from reviewlens.operators.requests import validate_requests
 from reviewlens.operators.uploads import check_uploads
 
@@ -44,3 +47,18 @@ def test_uploads(spark):
     df = spark.createDataFrame(rows, "upload_id long, file_name string, header array<string>, model_version string") \
         .withColumn("uploaded_at", F.lit(None).cast("timestamp"))
     assert [(r["accepted"], r["bundle"]) for r in check_uploads(df).orderBy("upload_id").collect()] == [(True, "v2"), (False, None), (True, "v3")]
+
+
+@pytest.mark.parametrize("version, bundle", [
+    ("false", "v3"), ("0", "v3"), ("0.0", "v3"), ("-0.0", "v3"), ("[]", "v3"), ("{}", "v3"), ("null", "v3"), ('""', "v3"), ('" Phase1-V1 "', "v1"),
+    ("true", None), ("1", None), ("[0]", None), ("[null]", None), ('{"a":0}', None), ('" "', None), ('"0"', None),
+])
+def test_model_versions(spark, version, bundle):
+    row = validate_requests(spark.createDataFrame([('{"text":"a","model_version":%s}' % version, "predict")], "body string, endpoint string")).first()
+    assert (row["status"], row["bundle"]) == (200 if bundle else 400, bundle)
+
+
+def test_json_strings(spark):
+    text = "".join(map(chr, range(0x21))) + '"\\/é\x7f🙂'
+    encoded = spark.createDataFrame([(text,)], "t string").select(json_string("t")).first()[0]
+    assert encoded == json.dumps(text, ensure_ascii=False)
