@@ -15,6 +15,7 @@ from reviewlens.operators.requests import validate_requests
 from reviewlens.operators.uploads import check_uploads, distinct_lines, line_inputs
 from reviewlens.session import job_dir
 from reviewlens.sources.tables import read_table
+from reviewlens.sources.upload_files import PARSED, parse_upload_files
 
 BUNDLES = ["v1", "v2", "v3"]
 
@@ -40,6 +41,21 @@ def check_upload_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.select("upload_id", "accepted", "error", "bundle", "lines")
 
 
+def read_upload_files(files: DataFrame, out_dir: str) -> DataFrame:
+    """Read uploaded CSV files (upload_id, content) and tell which ones are readable.
+
+    Writes ``lines/``, the data lines of readable files in the layout of ``upload_rows`` with all cells
+    besides, and ``unreadable/``, the other files with their error (JSON lines). Returns upload_id, readable,
+    lines and error of every file.
+    """
+    parse_upload_files(files).write.parquet(f"{out_dir}/parsed")
+    parsed = files.sparkSession.read.schema(PARSED).parquet(f"{out_dir}/parsed")
+    parsed.where("line_no > 0").drop("lines", "error").write.parquet(f"{out_dir}/lines")
+    checked = parsed.where("line_no = 0").select("upload_id", F.col("error").isNull().alias("readable"), "lines", "error")
+    checked.where("not readable").select("upload_id", "error").write.json(f"{out_dir}/unreadable")
+    return checked
+
+
 def format_results(scored: DataFrame, keys: list[str]) -> DataFrame:
     """Batch endpoint result rows: percentages with two decimals and the lower-case verdict."""
     fp = S.percent(F.col("p"))

@@ -10,35 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.sources.files import read_whole_files
+
 REVIEW_PATH = (r"(positive|negative)_polarity/(deceptive|truthful)_from_[^/]+/fold([0-9]+)/"
                r"([dt])_([a-z]+)_([0-9]+)\.(?i:txt)$")
 
 
 def read_corpus_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` read whole, with its path: (path, content).
-
-    File scans skip zero-length files, so those (paths only) come from a listing of the
-    folder and are added back with empty content.
-    """
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    files = df.select("path", F.decode(F.col("content"), "UTF-8").alias("content"))
-    empty = _empty_files(spark, root)
-    if empty:
-        files = files.unionByName(spark.createDataFrame([(p, "") for p in empty], "path STRING, content STRING"))
-    return files
-
-
-def _empty_files(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(path, True)
-    out = []
-    while it.hasNext():
-        status = it.next()
-        if status.getLen() == 0:
-            out.append(status.getPath().toString())
-    return out
+    """Every file under ``root`` read whole, with its path: (path, content)."""
+    return read_whole_files(spark, root).select("path", F.decode(F.col("content"), "UTF-8").alias("content"))
 
 
 def parse_corpus(files: DataFrame) -> DataFrame:
