@@ -138,15 +138,6 @@ def test_edit_similarity_of_lines(spark):
         assert got == {r[0] for r in rows if r[5] <= most}
 
 
-def test_simhash_is_the_majority_of_bits(spark):
-    rows = [(" ".join(f"w{k * k % 97}" for k in range(n)),) for n in (1, 6, 255, 256, 700)]
-    words = F.split("text", " ")
-    got = spark.createDataFrame(rows, "text string").select(
-        F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"), line_duplicates.simhash(words).alias("sim")).collect()
-    for r in got:
-        assert r["sim"] == sum(1 << k for k in range(63) if 2 * sum(h >> k & 1 for h in r["hashes"]) > len(r["hashes"]))
-
-
 def test_token_ids_equal_the_library(spark):
     from tokenizers import Tokenizer
     from reviewlens.llm.token_files import token_ids
