@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from reviewlens.session import job_dir
 
 
+#: Folders that ``stored`` has made in this process, by the identity of the table that reads them.
+_folders: dict[int, str] = {}
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the cluster's shared folder and read it back.
 
@@ -15,7 +19,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = job_dir(df.sparkSession, name) + "/data"
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[id(table)] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of ``tables``, which ``stored`` has returned and no later step reads.
+
+    Spark deletes the shuffle files of finished steps when the driver collects its garbage, which it is asked to do.
+    """
+    spark = tables[0].sparkSession
+    for table in tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(id(table)))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    spark._jvm.System.gc()
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -46,6 +46,17 @@ def subwords(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return np.concatenate(grams)[order].astype(np.int64), np.searchsorted(owners[order], np.arange(len(starts)))
 
 
+def _all_subwords(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at_once: int = 1 << 13) -> tuple[np.ndarray, np.ndarray]:
+    """``subwords`` of many words in little memory."""
+    grams, begins, size = [np.empty(0, np.int32)], [np.empty(0, np.int64)], 0
+    for k in range(0, len(starts), at_once):
+        found, begin = subwords(data, starts[k:k + at_once], ends[k:k + at_once])
+        grams.append(found.astype(np.int32))
+        begins.append(begin + size)
+        size += len(found)
+    return np.concatenate(grams), np.concatenate(begins)
+
+
 @dataclass
 class Model:
     """``weights``: what each n-gram adds to the toxic side of the softmax; ``bias``: an empty text's."""
@@ -89,7 +100,7 @@ def train(texts: pa.Array, labels: pa.Array, steps: int = 40, rate: float = 0.5,
     if not len(starts) or y.min() == y.max():
         return Model(np.zeros(BUCKETS), float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))))
     _, first, word = np.unique(hash_spans(flat, starts, ends, lower=True), return_index=True, return_inverse=True)
-    grams, begin = subwords(flat, starts[first], ends[first])
+    grams, begin = _all_subwords(flat, starts[first], ends[first])
     sizes = np.diff(np.append(begin, len(grams)))
     score = lambda weights: np.add.reduceat(weights[grams], begin) / sizes
 
