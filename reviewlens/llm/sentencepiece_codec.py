@@ -65,11 +65,21 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``text`` in the order of the ``depth`` characters that follow them."""
-    rank, done = np.unique(text, return_inverse=True)[1].astype(np.int64) + 1, 1
+    seen = np.zeros(int(text.max(initial=0)) + 1, np.int64)
+    seen[text] = 1
+    letters = np.cumsum(seen)[text]
+    # As many characters as fit are compared as one number; each further step doubles their count.
+    bits = int(seen.sum()).bit_length()
+    done = min(depth, 63 // bits)
+    rank = np.zeros(len(text) + done, np.int64)
+    for k in range(done):
+        rank[:len(text) - k] |= letters[k:] << bits * (done - 1 - k)
+    rank = rank[:len(text)]
     while done < depth:
+        rank = np.unique(rank, return_inverse=True)[1].astype(np.int64) + 1
         after = np.zeros(len(text), np.int64)
         after[:-done] = rank[done:]
-        rank, done = np.unique(rank * (len(text) + 2) + after, return_inverse=True)[1].astype(np.int64) + 1, 2 * done
+        rank, done = rank * (len(text) + 2) + after, 2 * done
     return np.argsort(rank, kind="stable")
 
 
@@ -96,8 +106,8 @@ def match_pieces(text: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray,
     return order[np.repeat(low - (np.cumsum(count) - count), count) + np.arange(len(row))], row
 
 
-def _relax_long(first: int, end: int, edges: list, follow: np.ndarray, piece: np.ndarray) -> None:
-    """Relax the edges (negative score, start, end, row) of one word with a heap."""
+def _relax_long(first: int, end: int, edges: list, follow: np.ndarray, piece: np.ndarray) -> list[int]:
+    """Relax the edges (negative score, start, end, row) of one word with a heap; returns where its symbols begin."""
     begins, ends = {}, {}
     for edge in edges:
         begins.setdefault(edge[1], []).append(edge)
@@ -121,10 +131,11 @@ def _relax_long(first: int, end: int, edges: list, follow: np.ndarray, piece: np
             for e in ends.get(c, ()):
                 if e[1] == before[a] and fits(e):
                     heappush(ready, e)
+    return list(alive)
 
 
-def encode_words(words: list[str], vocabulary: Vocabulary) -> list[np.ndarray]:
-    """The ids of every word; a leading space belongs to its word."""
+def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, one after the other, and their number in each; a leading space belongs to its word."""
     text = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     begin = np.cumsum(sizes + 1) - sizes - 1
@@ -140,13 +151,15 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> list[np.ndarray]:
     start, end, row = start[order], end[order], row[order]
     owner = word[start]
     bounds = np.searchsorted(owner, np.arange(len(words) + 1))
+    alive = np.ones(len(text), bool)
     for k in np.flatnonzero(sizes > LONG_WORD):
         part = slice(bounds[k], bounds[k + 1])
         edges = list(zip((-vocabulary.scores[row[part]]).tolist(), start[part].tolist(), end[part].tolist(), row[part].tolist()))
-        _relax_long(int(begin[k]), int(begin[k] + sizes[k]), edges, follow, piece)
+        symbols = _relax_long(int(begin[k]), int(begin[k] + sizes[k]), edges, follow, piece)
+        alive[begin[k]:begin[k] + sizes[k]] = False
+        alive[symbols] = True
     left = sizes[owner] <= LONG_WORD
     start, end, row, owner = start[left], end[left], row[left], owner[left]
-    alive = np.ones(len(text), bool)
     while len(start):
         fits = np.flatnonzero(follow[np.minimum(follow[start], len(text))] == end)
         best = fits[np.append(True, np.diff(owner[fits]) > 0)] if len(fits) else fits
@@ -159,17 +172,16 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> list[np.ndarray]:
         keep[best] = False
         start, end, row, owner = start[keep], end[keep], row[keep], owner[keep]
 
-    found = []
-    for first, size, own in zip(begin.tolist(), sizes.tolist(), words):
-        ids, at = [], first
-        while at < first + size:
-            if piece[at] >= 0:
-                ids.append(int(vocabulary.ids[piece[at]]))
-            else:
-                ids += vocabulary.byte_ids[list(own[at - first].encode())].tolist()
-            at = int(follow[at])
-        found.append(ids)
-    return found
+    alive[begin + sizes] = False
+    symbols = np.flatnonzero(alive)
+    # A character without a piece gives the ids of its bytes.
+    unknown = [vocabulary.byte_ids[list(chr(text[at]).encode())] for at in symbols[piece[symbols] < 0]]
+    counts = np.ones(len(symbols), np.int64)
+    counts[piece[symbols] < 0] = [len(ids) for ids in unknown]
+    flat = np.repeat(vocabulary.ids[piece[symbols]], counts)
+    if unknown:
+        flat[np.repeat(piece[symbols] < 0, counts)] = np.concatenate(unknown)
+    return flat, np.bincount(word[symbols], counts, len(words)).astype(np.int64)
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,6 +220,26 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, name: str = "ids") -> DataF
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.ArrayType(T.IntegerType()))]))
 
 
+def decode_rows(rows: pa.Array, data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The texts of lists of ids; ``data`` has the bytes of all ids one after the other, ``sizes`` their numbers."""
+    bounds = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())])
+    flat = rows.flatten().to_numpy()
+    begins, lengths = (np.cumsum(sizes) - sizes)[flat], sizes[flat]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    found = data[np.repeat(begins - ends[:-1], lengths) + np.arange(ends[-1])]
+    offsets = ends[bounds]
+    # Every text was encoded with a space before it.
+    filled = np.flatnonzero(offsets[1:] > offsets[:-1])
+    spaced = filled[found[offsets[filled]] == 0x20]
+    found = np.delete(found, offsets[spaced])
+    offsets = offsets - np.concatenate([[0], np.cumsum(np.isin(np.arange(len(rows)), spaced))])
+    binary = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(found)])
+    try:
+        return binary.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([row.decode("utf-8", "replace") for row in binary.to_pylist()], pa.string())
+
+
 def decoded(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "ids", name: str = "decoded") -> DataFrame:
     """``tokens`` with the text of the id arrays in column ``ids``; null and empty arrays give an empty text.
 
@@ -217,12 +249,12 @@ def decoded(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "ids", name: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw = shared.value.raw
+        table = np.frombuffer(b"".join(raw), np.uint8), np.fromiter(map(len, raw), np.int64, len(raw))
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                texts = [b"".join(map(raw.__getitem__, row or ())).removeprefix(b" ").decode("utf-8", "replace")
-                         for row in part.column(part.schema.get_field_index(ids)).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, name])
+                texts = decode_rows(part.column(part.schema.get_field_index(ids)), *table)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, name])
     return tokens.mapInArrow(run, T.StructType([*tokens.schema.fields, T.StructField(name, T.StringType())]))
 
 

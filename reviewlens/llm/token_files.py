@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm import rans
 from reviewlens.llm.tables import read_documents, stored
 from reviewlens.llm.textbytes import chunks, hash_spans, word_spans
-from reviewlens.llm.word_cache import WordCache
+from reviewlens.llm.word_cache import WordCache, one_after_the_other
 from reviewlens.session import job_dir
 
 #: A block ends with the document that brings it to this many ids.
@@ -67,8 +67,8 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             for first, data, offsets in chunks(batch.column("text"), 4 << 20):
                 starts, ends, rows = _cut_at_marks(data, *word_spans(data, offsets))
                 raw = data.tobytes()
-                encode = lambda new: [e.ids for e in encoder.encode_batch_fast(
-                    [raw[starts[k]:ends[k]].decode() for k in new], add_special_tokens=False)]
+                encode = lambda new: one_after_the_other([e.ids for e in encoder.encode_batch_fast(
+                    [raw[starts[k]:ends[k]].decode() for k in new], add_special_tokens=False)])
                 flat, sizes = cache.values(hash_spans(data, starts, ends, lower=True), encode)
                 count = len(offsets) - 1
                 lengths = np.bincount(rows, sizes, count).astype(np.int64)

@@ -115,8 +115,8 @@ def test_pieces_equal_the_library():
     from sentencepiece import SentencePieceProcessor
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     words = ["the", "naïve", "漢字", "a" * 300, "🙂x", "thinginghere", "--", "tab\there"]
-    got = sentencepiece_codec.encode_words([" " + w for w in words], sentencepiece_codec.load_vocabulary(path))
-    assert got == SentencePieceProcessor(model_file=path).encode(words)
+    flat, sizes = sentencepiece_codec.encode_words([" " + w for w in words], sentencepiece_codec.load_vocabulary(path))
+    assert [part.tolist() for part in np.split(flat, np.cumsum(sizes)[:-1])] == SentencePieceProcessor(model_file=path).encode(words)
 
 
 def test_toxicity_knows_unseen_endings():
@@ -148,3 +148,18 @@ def test_token_ids_equal_the_library(spark):
     library = Tokenizer.from_file(path)
     for r in found.collect():
         assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode(texts[r["doc_id"]], add_special_tokens=False).ids + [2]
+
+
+def test_encoding_equals_the_library_and_decodes(spark):
+    from sentencepiece import SentencePieceProcessor
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["Two  spaces, a\nline feed", " leading", "", None, "漢字 🙂 naïve\t", "x" * 500, "▁ mark", "  ", "\n"]
+    docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id int, text string, decoded_ int")
+    vocabulary = sentencepiece_codec.load_vocabulary(path)
+    got = sentencepiece_codec.decoded(sentencepiece_codec.encoded(docs, vocabulary), vocabulary).collect()
+    library = SentencePieceProcessor(model_file=path)
+    for r in got:
+        assert r["ids"] == library.encode(texts[r["doc_id"]] or "") and r["decoded"] == (texts[r["doc_id"]] or "").replace("▁", " ")
+    broken = spark.createDataFrame([([int(vocabulary.byte_ids[0xC3]), 300],), ([],), (None,)], "ids array<int>")
+    texts = [r["decoded"] for r in sentencepiece_codec.decoded(broken, vocabulary).collect()]
+    assert texts[0].startswith("\N{REPLACEMENT CHARACTER}") and texts[1:] == ["", ""]
