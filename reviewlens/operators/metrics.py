@@ -24,6 +24,8 @@ MODEL_COLUMNS = {
     "meta": "p_meta",
 }
 CANDIDATES = ["logistic", "sgd_log", "linear_svc"]
+# Candidates that only some training runs have.
+OPTIONAL_COLUMNS = {"boosted_trees": "p_boosted_trees"}
 
 # Nineteen F1 thresholds: numpy.linspace(0.05, 0.95, 19) as exact doubles.
 SWEEP_THRESHOLDS = [
@@ -54,7 +56,7 @@ ECE_TARGET = 0.08
 def unpivot_models(scores: DataFrame, models: dict[str, str] | None = None,
                    keep: Sequence[str] = ("split", "label")) -> DataFrame:
     """Wide score table -> one row per input row and model: keep..., model, p (no shuffle)."""
-    models = models or MODEL_COLUMNS
+    models = models or MODEL_COLUMNS | {name: col for name, col in OPTIONAL_COLUMNS.items() if col in scores.columns}
     pairs = ", ".join(f"'{name}', `{col}`" for name, col in models.items())
     return scores.select(*keep, F.expr(f"stack({len(models)}, {pairs}) AS (model, p)"))
 
