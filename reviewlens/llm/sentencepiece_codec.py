@@ -27,6 +27,8 @@ from reviewlens.llm.word_cache import WordCache
 
 #: Words of more characters are relaxed one at a time with a heap.
 LONG_WORD = 48
+#: Bytes of text that are indexed together; a task needs some hundred times as much memory.
+ENCODED_BYTES = 1 << 20
 
 
 @dataclass
@@ -203,19 +205,20 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, name: str = "ids") -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordCache()
+        none, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
         for batch in batches:
-            texts = pc.replace_substring(batch.column("text").cast(pa.large_string()).fill_null(""), "▁", " ")
-            none, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
-            texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, none), none, space), texts, none)
-            for first, data, offsets in chunks(texts, 4 << 20):
+            for first, _, given in chunks(batch.column("text"), ENCODED_BYTES):
+                count = len(given) - 1
+                part = batch.slice(first, count)
+                texts = pc.replace_substring(part.column("text").cast(pa.large_string()).fill_null(""), "▁", " ")
+                texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, none), none, space), texts, none)
+                _, data, offsets = next(chunks(texts, 1 << 40))
                 starts, ends, rows = _word_starts(data, offsets)
                 raw = data.tobytes()
                 encode = lambda new: encode_words([raw[starts[k]:ends[k]].decode() for k in new], shared.value)
                 flat, sizes = cache.values(hash_spans(data, starts, ends), encode)
-                count = len(offsets) - 1
                 bounds = np.concatenate([[0], np.cumsum(np.bincount(rows, sizes, count))]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat, pa.int32()))
-                part = batch.slice(first, count)
                 yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, name])
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.ArrayType(T.IntegerType()))]))
 
