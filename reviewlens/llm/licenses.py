@@ -11,91 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlens.llm import license_rules
 from reviewlens.llm.tables import read_documents, stored
 
 #: Phrases that always count, with their labels.
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
 
-#: Label, keyword and name of each license, as lower-case words.
-LICENSES = (
-    ("mit", "mit", "mit"),
-    ("x11", "x11", "x11"),
-    ("isc", "isc", "isc"),
-    ("apache-1.1", "apache", "apache (software )?(license )?(version |v )?1 1"),
-    ("apache-2", "apache", "apache (software )?(license )?(version |v )?2( 0)?"),
-    ("bsd-2-clause", "bsd", "(simplified bsd|bsd 2 clause|2 clause bsd|freebsd)"),
-    ("bsd-3-clause", "bsd", "(new bsd|modified bsd|bsd 3 clause|3 clause bsd)"),
-    ("bsd-4-clause", "bsd", "(original bsd|bsd 4 clause|4 clause bsd)"),
-    ("0bsd", "bsd", "(0bsd|zero clause bsd)"),
-    ("gpl-2", "g", "(gpl ?v?2( 0)?|(gnu )?general public license (version |v )?2( 0)?)"),
-    ("gpl-3", "g", "(gpl ?v?3( 0)?|(gnu )?general public license (version |v )?3( 0)?)"),
-    ("lgpl-2.1", "l", "(lgpl ?v?2 1|(gnu )?(lesser|library) general public license (version |v )?2( 1)?)"),
-    ("lgpl-3", "l", "(lgpl ?v?3( 0)?|(gnu )?lesser general public license (version |v )?3( 0)?)"),
-    ("agpl-3", "a", "(agpl ?v?3( 0)?|(gnu )?affero general public license (version |v )?3( 0)?)"),
-    ("gfdl", "g", "(gfdl|gnu free documentation)"),
-    ("mpl-1.1", "m", "(mpl 1 1|mozilla public license (version |v )?1 1)"),
-    ("mpl-2", "m", "(mpl ?2( 0)?|mozilla public license (version |v )?2( 0)?)"),
-    ("epl-1", "e", "(epl ?1( 0)?|eclipse public license (version |v )?1( 0)?)"),
-    ("epl-2", "e", "(epl ?2( 0)?|eclipse public license (version |v )?2( 0)?)"),
-    ("eupl-1.2", "e", "(eupl 1 2|european union public licen[cs]e( 1 2)?)"),
-    ("cddl", "c", "(cddl( 1 [01])?|common development and distribution)"),
-    ("cpl-1", "common public", "common public license (version )?1 0"),
-    ("cc0-1", "cc0", "(creative commons )?cc0( 1 0)?"),
-    ("cc-by", "c", "(cc by|creative commons attribution)( [1-4] 0)?"),
-    ("cc-by-sa", "c", "(cc by sa|creative commons attribution share ?alike)( [1-4] 0)?"),
-    ("cc-by-nd", "c", "(cc by nd|creative commons attribution no ?deriv(ative)?s)( [1-4] 0)?"),
-    ("cc-by-nc", "c", "(cc by nc|creative commons attribution non ?commercial)( [1-4] 0)?"),
-    ("cc-by-nc-sa", "c", "(cc by nc sa|creative commons attribution non ?commercial share ?alike)( [1-4] 0)?"),
-    ("cc-by-nc-nd", "c", "(cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s)( [1-4] 0)?"),
-    ("odbl", "o", "(odbl|open database)( 1 0)?"),
-    ("odc-by", "o", "(odc by|open data commons attribution)( 1 0)?"),
-    ("pddl", "p", "(pddl|public domain dedication and)( 1 0)?"),
-    ("ofl-1.1", "open font", "(sil )?open font( license)? 1 1"),
-    ("unlicense", "unlicense", "unlicense"),
-    ("wtfpl", "wtfpl", "wtfpl"),
-    ("zlib", "zlib", "zlib( libpng)?"),
-    ("boost-1", "boost", "boost software( license)?( (version )?1 0)?"),
-    ("artistic-2", "artistic", "artistic( license)? 2( 0)?"),
-    ("python-2", "python", "python software foundation( license)?( (version )?2)?"),
-    ("postgresql", "postgresql", "postgresql"),
-    ("openssl", "openssl", "openssl"),
-    ("ms-pl", "m", "(ms pl|microsoft public)"),
-    ("ms-rl", "m", "(ms rl|microsoft reciprocal)"),
-    ("afl-3", "academic free", "academic free license( (version |v )?3( 0)?)?"),
-    ("osl-3", "open software", "open software license( (version |v )?3( 0)?)?"),
-    ("ncsa", "ncsa", "(university of illinois )?ncsa( open source)?"),
-)
-
-#: Ways to name a license, with their confidence; earlier ones have priority.
-STATEMENTS = (
-    ("(is |are )?(licensed|released|distributed|published|available) under (the )?(terms of (the )?)?{name}( licen[cs]e)?", 1.0),
-    ("spdx licen[cs]e identifier {name}", 1.0),
-    ("(subject to|governed by|according to) (the )?(terms of (the )?)?{name}( licen[cs]e)?", 0.9),
-    ("(the )?{name} (public )?licen[cs]e", 0.7),
-    ("licen[cs]e {name}", 0.6),
-)
-
-#: Statements that name no license.
-GENERAL = (
-    ("all-rights-reserved", "rights reserved", "all rights reserved", 0.8),
-    ("proprietary", "propriet", "proprietary and confidential", 0.8),
-    ("public-domain", "public domain", "(released (in)?to|dedicated to|in) the public domain", 0.8),
-    ("gpl", "general public", "(gnu )?general public licen[cs]e", 0.6),
-    ("unknown-license", "licen", "(licensed|released|distributed) under (the )?(terms of )?(this|an?|the following) licen[cs]e", 0.4),
-)
+#: Signatures with their confidence; earlier tables have priority.
+SIGNATURES = ((license_rules.TEXTS, 1.0), (license_rules.NOTICES, 0.9), (license_rules.NAMES, 0.6))
 
 _WORD = r"0-9a-z\x{80}-\x{10FFFF}"
 #: Texts that this does not match hold no rule's words.
-_ANY = (r"(?i)licen[cs]|spdx|rights[^0-9a-z]+reserved|propriet|public[^0-9a-z]+domain|"
-        r"cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by|under|subject|governed|according")
+_ANY = "(?i)" + "|".join(license_rules.GATE).replace(" ", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def rules() -> list[tuple]:
     """(label, keyword, pattern, priority, confidence, base) of every rule, best priority first."""
     found = [(label, phrase, phrase, 1.0, True) for phrase, label in PHRASES]
-    found += [(label, keyword, form.replace("{name}", name), sure, False)
-              for form, sure in STATEMENTS for label, keyword, name in LICENSES]
-    found += [(label, keyword, pattern, sure, False) for label, keyword, pattern, sure in GENERAL]
+    found += [(*rule, sure, False) for table, sure in SIGNATURES for rule in license_rules.parsed(table)]
     return [(label, keyword, f" {pattern}(?= )", at, sure, base) for at, (label, keyword, pattern, sure, base) in enumerate(found)]
 
 
