@@ -27,7 +27,7 @@ from reviewlens.llm.word_cache import WordCache
 
 #: Words of more characters are relaxed one at a time with a heap.
 LONG_WORD = 48
-#: Bytes of text that are indexed together; a task needs some hundred times as much memory.
+#: Bytes of text that are indexed together, unless one text is longer; a task's memory grows with them.
 ENCODED_BYTES = 1 << 20
 
 
