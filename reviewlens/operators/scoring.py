@@ -67,7 +67,9 @@ def tfidf_dot(docs: DataFrame, keys: Sequence[str], vocab: DataFrame) -> DataFra
     term coefficients. ``docs`` holds keys, bundles (those that score the text) and text. Texts
     without any vocabulary term get no row (their text part is 0)."""
     counted = TX.with_term_counts(docs.select(*keys, "bundles", "text"), "text", "terms")
-    pairs = counted.select(*keys, "bundles", F.explode("terms").alias("t"))
+    # A plain explode makes Spark filter by size(terms) below the projections, with the whole term
+    # expression written out in that filter. The join drops the null term of an empty text.
+    pairs = counted.select(*keys, "bundles", F.explode_outer("terms").alias("t"))
     joined = pairs.select(*keys, "bundles", F.col("t.term").alias("term"), F.col("t.tf").alias("tf")).join(vocab, "term")
     used = joined.select(*keys, "bundles", "tf", F.inline("uses")).where(F.array_contains("bundles", F.col("bundle")))
     w = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")

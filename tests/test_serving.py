@@ -170,3 +170,11 @@ def test_batch_writers(spark, sf001, tmp_path):
         files = glob.glob(f + "/*.txt")
         assert len(files) == 1
         assert open(files[0]).readline().strip() == "text,label,fake_probability"
+
+
+@pytest.mark.parametrize("job", [
+    SV.blend_scores,
+])
+def test_texts_are_split_into_terms_once(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[a-z0-9]{2,}") == 1
