@@ -176,6 +176,7 @@ def test_batch_writers(spark, sf001, tmp_path):
     SV.blend_scores,
     SV.linear_model_scores,
     SV.score_requests_batch,
+    SV.upload_summary,
 ])
 def test_texts_are_split_into_terms_once(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
