@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 # Whitespace as Python's ``str.split`` / ``re`` ``\s`` see it: Java's Unicode
 # White_Space set plus the four ASCII separators U+001C..U+001F.
 WS_CLASS = r"\s\x{1c}-\x{1f}"
-WS_RUN = rf"(?U)[{WS_CLASS}]+"
+# The same characters written out, which Java tests much faster than the Unicode property.
+_WS = r"\t-\r\x{1c}- \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+# Everything but a-z, 0-9, "!", "?" and "'", as ranges: Java takes six times as long over a negated class.
+_NOT_KEPT = r"[\x00- \"-&(-/:->@-`{-\x{10ffff}]+"
+# Runs of whitespace other than a single space, which is most of them and stays as it is.
+_WS_TO_COLLAPSE = rf"[{_WS}&&[^ ]][{_WS}]*| [{_WS}]+"
 
 # ``string.punctuation``: the 32 ASCII punctuation marks (training profile).
 PUNCT_ASCII32 = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -31,15 +36,16 @@ def _col(c) -> Column:
 def clean_for_split(text) -> Column:
     """Lower-case, collapse whitespace runs to one space, strip. Null becomes ''."""
     t = F.lower(F.coalesce(_col(text), F.lit("")))
-    return F.regexp_replace(F.regexp_replace(t, WS_RUN, " "), r"^ | $", "")
+    return F.trim(F.regexp_replace(t, _WS_TO_COLLAPSE, " "))
 
 
 def clean_for_model(text) -> Column:
     """Model text: lower-case, URLs removed, only ``[a-z0-9 !?']`` kept, spaces collapsed."""
     t = F.lower(F.coalesce(_col(text), F.lit("")))
-    t = F.regexp_replace(t, rf"(?U)http[^{WS_CLASS}]+|www\.[^{WS_CLASS}]+", " ")
-    t = F.regexp_replace(t, r"[^a-z0-9!?']+", " ")
-    return F.regexp_replace(t, r"^ +| +$", "")
+    # Few texts have a URL, and looking for its first letters costs next to nothing.
+    t = F.when(F.contains(t, F.lit("http")) | F.contains(t, F.lit("www.")),
+               F.regexp_replace(t, rf"http[^{_WS}]+|www\.[^{_WS}]+", " ")).otherwise(t)
+    return F.trim(F.regexp_replace(t, _NOT_KEPT, " "))
 
 
 def model_tokens(clean_text) -> Column:
@@ -98,11 +104,14 @@ def char_count(text) -> Column:
 def word_count(clean_text) -> Column:
     """Space separated words of cleaned model text, 0 when empty."""
     c = _col(clean_text)
-    return F.when(c == "", F.lit(0.0)).otherwise(F.size(F.split(c, " ")).cast("double"))
+    # Without a branch, so that Spark cleans the text once for all its uses.
+    return (F.length(c) - F.length(F.replace(c, F.lit(" "), F.lit(""))) + (c != "").cast("int")).cast("double")
 
 
-def count_matches(text, pattern: str) -> Column:
-    return F.regexp_count(F.coalesce(_col(text), F.lit("")), F.lit(pattern)).cast("double")
+def count_chars(text, char_class: str) -> Column:
+    """Code points of the text that belong to a regex character class; whole runs are cut out at once."""
+    t = F.coalesce(_col(text), F.lit(""))
+    return (F.length(t) - F.length(F.regexp_replace(t, f"{char_class}+", ""))).cast("double")
 
 
 def punctuation_ratio(text, profile: str = "serving") -> Column:
@@ -113,14 +122,14 @@ def punctuation_ratio(text, profile: str = "serving") -> Column:
     chars = PUNCT_BASIC15 if profile == "serving" else PUNCT_ASCII32
     t = F.coalesce(_col(text), F.lit(""))
     n = F.length(t)
-    return F.when(n == 0, F.lit(0.0)).otherwise(count_matches(t, _char_class(chars)) / n)
+    return F.when(n == 0, F.lit(0.0)).otherwise(count_chars(t, _char_class(chars)) / n)
 
 
 def uppercase_ratio(text) -> Column:
     """Upper-case letters over all letters (at least 1); 0 for empty text."""
     t = F.coalesce(_col(text), F.lit(""))
-    upper = count_matches(t, r"\p{IsUppercase}")
-    alpha = count_matches(t, r"\p{L}")
+    upper = count_chars(t, r"\p{IsUppercase}")
+    alpha = count_chars(t, r"\p{L}")
     return F.when(F.length(t) == 0, F.lit(0.0)).otherwise(upper / F.greatest(alpha, F.lit(1.0)))
 
 
@@ -142,8 +151,8 @@ def style_feature_columns(text, profile: str = "serving") -> dict[str, Column]:
         "char_count": cc,
         "word_count": wc,
         "avg_word_len": cc / F.greatest(wc, F.lit(1.0)),
-        "exclamation_count": count_matches(raw, "!"),
-        "question_count": count_matches(raw, r"\?"),
+        "exclamation_count": count_chars(raw, "!"),
+        "question_count": count_chars(raw, r"\?"),
         "punctuation_ratio": punctuation_ratio(raw, profile),
         "uppercase_ratio": uppercase_ratio(raw),
     }

@@ -1,10 +1,12 @@
 """Literal cases of number, label, upload and request rules."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.functions import text as TX
 from reviewlens.functions import values as V
 from reviewlens.functions.json_text import json_string
 from reviewlens.operators.requests import validate_requests
@@ -62,3 +64,26 @@ def test_json_strings(spark):
     text = "".join(map(chr, range(0x21))) + '"\\/é\x7f🙂'
     encoded = spark.createDataFrame([(text,)], "t string").select(json_string("t")).first()[0]
     assert encoded == json.dumps(text, ensure_ascii=False)
+
+
+def test_cleaned_texts(spark):
+    # Every character up to U+3100 between letters, singly and doubled, against the same rules written in Python.
+    chars = [chr(c) for c in range(0x3100)]
+    texts = [f" a{c}b {c}{c}C http{c}D{c}" for c in chars] + ["", " ", "see www.x.y/z now", "It's 5 o'clock!?"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", F.lower("text").alias("lower"), TX.clean_for_split("text").alias("split"), TX.clean_for_model("text").alias("model"),
+        TX.word_count(TX.clean_for_model("text")).alias("words"), TX.count_chars("text", r"\p{IsUppercase}").alias("upper")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert r["split"] == " ".join(r["lower"].split())
+        model = re.sub("[^a-z0-9!?']+", " ", re.sub(r"http\S+|www\.\S+", " ", r["lower"])).strip()
+        assert (r["model"], r["words"]) == (model, len(model.split()))
+        # A character newer than one of the two Unicode tables may be a capital letter in only one of them.
+        assert r["upper"] >= len(re.findall("[A-Z]", r["text"]))
+
+
+def test_texts_are_cleaned_without_slow_classes(spark):
+    # Java matches negated classes and Unicode properties several times slower than ranges.
+    texts = spark.range(1).select(F.col("id").cast("string").alias("text"))
+    plan = texts.select(TX.clean_for_model("text"), TX.clean_for_split("text"))._jdf.queryExecution().analyzed().toString()
+    assert "(?U)" not in plan and "[^a-z" not in plan
