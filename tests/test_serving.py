@@ -181,3 +181,11 @@ def test_batch_writers(spark, sf001, tmp_path):
 def test_texts_are_split_into_terms_once(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("[a-z0-9]{2,}") == 1
+
+
+@pytest.mark.parametrize("job", [
+    SV.linear_model_scores,
+])
+def test_texts_are_scored_without_negated_classes(spark, sf0001, job):
+    # Java takes six times as long over them as over the same characters written as ranges.
+    assert "[^a-z0-9" not in job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
