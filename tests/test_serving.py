@@ -185,6 +185,7 @@ def test_texts_are_split_into_terms_once(spark, sf0001, job):
 
 @pytest.mark.parametrize("job", [
     SV.linear_model_scores,
+    SV.upload_summary,
 ])
 def test_texts_are_scored_without_negated_classes(spark, sf0001, job):
     # Java takes six times as long over them as over the same characters written as ranges.
