@@ -5,27 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` with its bytes: (path, content).
 
-    File scans skip zero-length files, so those (paths only) come from a listing of the folder and are
-    added back with empty content.
+    File scans skip zero-length files but list them, so those listed and not read are added back with empty
+    content. Spark lists the folders in parallel; only paths pass the driver.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path", "content")
-    return files.union(spark.createDataFrame([(path, bytearray()) for path in _empty_files(spark, root)], "path STRING, content BINARY"))
-
-
-def _empty_files(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(path, True)
-    out = []
-    while it.hasNext():
-        status = it.next()
-        if status.getLen() == 0:
-            out.append(status.getPath().toString())
-    return out
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    listed = spark.createDataFrame([(file,) for file in files.inputFiles()], "file STRING")
+    empty = listed.join(files.select(F.input_file_name().alias("file")), "file", "left_anti")
+    # Listed names are encoded as in a URL, and may have an empty host; the column ``path`` has neither.
+    path = F.regexp_replace(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), "^([^:/]+):///", "$1:/")
+    return files.select("path", "content").union(empty.select(path, F.lit(b"")))
 
 
 REVIEW_CSV_COLUMNS = ["text", "label", "rating", "helpful_vote", "verified_purchase"]

@@ -53,3 +53,14 @@ def test_empty_files_are_listed(spark, tmp_path):
     (tmp_path / "a.csv").write_text("text\n")
     (tmp_path / "b.csv").write_text("")
     assert sorted(len(r["content"]) for r in read_whole_files(spark, str(tmp_path)).collect()) == [0, 5]
+
+
+def test_empty_files_are_found_by_the_scan(spark, tmp_path):
+    # Made-up names. Asking for the files one by one would take the longer the more there are.
+    names = ["a b+c%20é.csv", "x=1/empty.csv", "x=2/full.csv"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("text\n" if "full" in name else "")
+    files = read_whole_files(spark, str(tmp_path))
+    assert {(r["path"], bytes(r["content"])) for r in files.collect()} == {(f"file:{tmp_path}/{n}", b"text\n" if "full" in n else b"") for n in names}
+    assert "LeftAnti" in files._jdf.queryExecution().optimizedPlan().toString()
