@@ -6,7 +6,7 @@ adds a ``behaviour`` component (rating, helpful votes, verified purchase) and bl
 the two probabilities: alpha * p_text + (1 - alpha) * p_behaviour.
 
 Scoring plan for a table of texts:
-  1. terms of each text -> (term, tf) pairs in one row (sort + run lengths, no shuffle), once for
+  1. terms of each text -> (term, tf) pairs in one row (counted over Arrow batches, no shuffle), once for
      all bundles that score the text;
   2. explode, join the vocabulary (one row per term with the numbers of every bundle; Spark decides
      by its size whether to broadcast it), weight (1 + ln tf) * idf, partial-aggregate sum(w^2) and
@@ -66,12 +66,13 @@ def tfidf_dot(docs: DataFrame, keys: Sequence[str], vocab: DataFrame) -> DataFra
     """Per (keys, bundle): dot product of the L2-normalised sublinear tf-idf vector with the
     term coefficients. ``docs`` holds keys, bundles (those that score the text) and text. Texts
     without any vocabulary term get no row (their text part is 0)."""
-    counted = TX.with_term_counts(docs.select(*keys, "bundles", "text"), "text", "terms")
+    counted = docs.select(*keys, "bundles", TX.term_counts("text").alias("terms"))
     # A plain explode makes Spark filter by size(terms) below the projections, with the whole term
-    # expression written out in that filter. The join drops the null term of an empty text.
+    # expression written out in that filter. The last filter drops the null term of an empty text.
     pairs = counted.select(*keys, "bundles", F.explode_outer("terms").alias("t"))
-    joined = pairs.select(*keys, "bundles", F.col("t.term").alias("term"), F.col("t.tf").alias("tf")).join(vocab, "term")
-    used = joined.select(*keys, "bundles", "tf", F.inline("uses")).where(F.array_contains("bundles", F.col("bundle")))
+    # An outer join, so that Spark never broadcasts the terms of the texts, whose number it underestimates.
+    joined = pairs.select(*keys, "bundles", F.col("t.term").alias("term"), F.col("t.tf").alias("tf")).join(vocab, "term", "left")
+    used = joined.select(*keys, "bundles", "tf", F.inline_outer("uses")).where(F.array_contains("bundles", F.col("bundle")))
     w = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")
     agg = used.groupBy(*keys, "bundle").agg(F.sum(w * w).alias("ss"), F.sum(w * F.col("coef")).alias("dot"))
     return agg.select(*keys, "bundle", F.when(F.col("ss") > 0, F.col("dot") / F.sqrt("ss")).otherwise(0.0)

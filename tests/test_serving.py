@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.functions.json_text import json_number, json_string
+from reviewlens.functions.text import term_counts
 from reviewlens.operators import scoring as S
 from reviewlens.plans import serving as SV
 from reviewlens.sources.tables import SCHEMAS, read_table
@@ -183,6 +184,14 @@ def test_texts_are_split_into_terms_once(spark, sf0001, job):
     assert plan.count("[a-z0-9]{2,}") == 1
 
 
+def test_terms_are_counted_without_interpreted_lambdas(spark, sf0001):
+    texts = spark.createDataFrame([("Good good, good FOOD a!",), ("x",), (None,), ("www.a.com 42 42",)], "text string")
+    counted = texts.select(term_counts("text").alias("terms"))
+    assert [[tuple(t) for t in r["terms"]] for r in counted.collect()] == [
+        [("food", 1), ("good", 3), ("good food", 1), ("good good", 2)], [], [], [("42", 2), ("42 42", 1)]]
+    assert "lambda" not in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("job", [
     SV.linear_model_scores,
     SV.upload_summary,
